@@ -1 +1,16 @@
 """Jobs over a store folder: each takes (spark, store_dir) and returns a DataFrame."""
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str | None:
+    """SQL (DuckDB dialect, over the store's tables as views) stating what job `name`
+    returns, for checking results; None where no such statement exists."""
+    path = resources.files(__name__).joinpath("sql", f"{name}.sql")
+    return path.read_text() if path.is_file() else None
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
+    folder = resources.files(__name__).joinpath("sql")
+    return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
