@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.functions import gmt_text
+from audiencekit.functions.frames import attach_single_row
 
 
 def with_email(orders: DataFrame, emails: DataFrame) -> DataFrame:
@@ -82,12 +83,9 @@ def unsubscriptions(
     """
     lists = revoked.join(registry.select("kind", "entity_id", "list_id"), ["kind", "entity_id"], "left")
     per_order = lists.groupBy("order_id").agg(F.array_sort(F.collect_set("list_id")).alias("list_ids"))
-    main = main_list.select(F.col("main_list_id"))
-    out = (
-        per_order.join(revoking.select("order_id", "email", "modified_date"), "order_id")
-        .join(counts, "order_id", "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(main.withColumn("_one", F.lit(1))), "_one", "left")
+    out = attach_single_row(
+        per_order.join(revoking.select("order_id", "email", "modified_date"), "order_id").join(counts, "order_id", "left"),
+        main_list.select("main_list_id"),
     )
     return out.select(
         "order_id",

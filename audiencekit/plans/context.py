@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencekit.operators import catalog, orders, revoke, subscribe
+from audiencekit.session import materialize
 from audiencekit.sources import Store, scan_store
 from audiencekit.sources import registry as reg
 
@@ -44,7 +45,7 @@ class StoreContext:
     @cached_property
     def lists(self) -> DataFrame:
         o = self.opts
-        return catalog.list_catalog(self.store, o.products, o.variations, o.categories, o.login_links)
+        return materialize(catalog.list_catalog(self.store, o.products, o.variations, o.categories, o.login_links))
 
     @cached_property
     def categories(self) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC timestamps, adaptive execution with skew-join
 # splitting (one buyer address or one gift-card product can hold a large share of
@@ -46,3 +48,28 @@ def work_root(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, out_dir: str | None, *parts: str) -> str:
     """The folder a job writes under: `out_dir` if given, else one below `work_root`."""
     return os.path.join(out_dir or work_root(spark), *parts)
+
+
+def job_folder(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
+    """The folder job `job` writes its output for the store at `source` under: one per
+    job and store, so a rerun over the same store overwrites or resumes its own output."""
+    tag = os.path.basename(os.path.normpath(source)) or "store"
+    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+    return output_dir(spark, out_dir, job, f"{tag}-{digest}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once for a job that reads it several times.
+
+    With a checkpoint folder named by the session (`spark.checkpoint.dir`), the frame is
+    written there (a reliable checkpoint: it survives the loss of executors and cuts the
+    lineage); otherwise it is persisted in memory and on disk.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
