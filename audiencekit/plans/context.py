@@ -37,6 +37,15 @@ class StoreContext:
     def open(cls, spark: SparkSession, store_dir: str, brand_id: str = DEFAULT_BRAND, prefix: str = "") -> "StoreContext":
         return cls(scan_store(spark, store_dir, prefix), brand_id)
 
+    def with_registry(self, registry: DataFrame) -> "StoreContext":
+        """The same store, brand and options over another registry snapshot (catalog
+        definitions already computed are shared)."""
+        other = StoreContext(self.store, self.brand_id, self.opts)
+        other.__dict__["registry"] = registry
+        if "lists" in self.__dict__:
+            other.__dict__["lists"] = self.__dict__["lists"]
+        return other
+
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
