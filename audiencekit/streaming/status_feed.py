@@ -21,14 +21,16 @@ UNSUBSCRIBE_STATUSES = ["refunded", "cancelled"]
 
 
 def read_feed(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed table as a stream with a declared schema. `path` is a folder of parquet files,
-    or one parquet file (streamed from its folder, filtered to its name)."""
+    """A feed table as a stream with a declared schema. `path` is a folder of parquet files
+    (sub-folders included), or one parquet file (streamed from its folder, filtered to its
+    name)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    # New files may land in sub-folders (one per delivery); all of them are the feed.
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_status_feed(spark: SparkSession, path: str) -> DataFrame:
