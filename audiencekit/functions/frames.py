@@ -6,12 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
-    """Add the columns of `single`, a frame of at most one row, to every row of `df`
-    (nulls if it is empty).
-
-    The one-row side is broadcast and equi-joined on a constant tag, so `df` is neither
-    shuffled nor paired with more than one row.
-    """
-    tagged = single.withColumn("_tag", F.lit(1))
-    return df.withColumn("_tag", F.lit(1)).join(F.broadcast(tagged), "_tag", "left").drop("_tag")
+def text_literal(value: str | None):
+    """A string column holding `value` for every row (null when None)."""
+    return F.lit(value).cast("string")

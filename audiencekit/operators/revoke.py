@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.functions import gmt_text
-from audiencekit.functions.frames import attach_single_row
+from audiencekit.functions.frames import text_literal
 
 
 def with_email(orders: DataFrame, emails: DataFrame) -> DataFrame:
@@ -71,27 +71,26 @@ def unsubscriptions(
     revoked: DataFrame,
     registry: DataFrame,
     counts: DataFrame,
-    main_list: DataFrame,
+    main_list_id: str | None,
 ) -> DataFrame:
     """One row per revoking order with at least one revoked item.
 
     `revoking` carries order_id, email, modified_date; `revoked` (order_id, kind, entity_id)
     rows of products, variations and categories; `registry` one brand's (kind, entity_id,
-    list_id); `counts` (order_id, user_order_count); `main_list` the brand's master list
-    (at most one row). list_ids are the registered lists of the revoked items, ascending,
+    list_id); `counts` (order_id, user_order_count); `main_list_id` the brand's master list
+    id (or None). list_ids are the registered lists of the revoked items, ascending,
     possibly empty.
     """
     lists = revoked.join(registry.select("kind", "entity_id", "list_id"), ["kind", "entity_id"], "left")
     per_order = lists.groupBy("order_id").agg(F.array_sort(F.collect_set("list_id")).alias("list_ids"))
-    out = attach_single_row(
-        per_order.join(revoking.select("order_id", "email", "modified_date"), "order_id").join(counts, "order_id", "left"),
-        main_list.select("main_list_id"),
+    out = per_order.join(revoking.select("order_id", "email", "modified_date"), "order_id").join(
+        counts, "order_id", "left"
     )
     return out.select(
         "order_id",
         "email",
         gmt_text(F.col("modified_date")).alias("unsubscribe_date"),
         F.coalesce(F.col("user_order_count"), F.lit(0)).cast("bigint").alias("user_order_count"),
-        "main_list_id",
+        text_literal(main_list_id).alias("main_list_id"),
         "list_ids",
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.functions import BASE_FIELDS
 from audiencekit.sources import Store
+from audiencekit.sources.registry import master_list_id
 
 BACKFILL = "backfill"
 LIVE = "live"
@@ -150,12 +151,12 @@ def master_subscriptions(docs: DataFrame, master_lists: DataFrame, brand_id: str
     """(order_id, email_key, list_id): every exported order's buyer on the brand's
     all-customers list; no rows if the brand has none.
 
-    The master table holds at most one row per brand, so the filtered side is one row and
-    is broadcast rather than shuffling every document onto one constant key.
+    The master table holds one row per brand, so the brand's id is read once and added as
+    a literal rather than joined.
     """
-    master = master_lists.filter(F.col("brand_id") == F.lit(brand_id)).select("brand_id", "list_id")
-    tagged = docs.select("order_id", "email_key", F.lit(brand_id).alias("brand_id"))
-    return tagged.join(F.broadcast(master), "brand_id").select("order_id", "email_key", "list_id")
+    master = master_list_id(master_lists, brand_id)
+    rows = docs if master is not None else docs.filter(F.lit(False))
+    return rows.select("order_id", "email_key", F.lit(master).cast("string").alias("list_id"))
 
 
 def bought_entities(lines: DataFrame, categories: DataFrame) -> DataFrame:

@@ -70,8 +70,8 @@ class StoreContext:
         return reg.registry_for_brand(self.registry, self.brand_id)
 
     @cached_property
-    def main_list(self) -> DataFrame:
-        return reg.master_list_for(self.store.master_lists, self.brand_id)
+    def main_list_id(self) -> str | None:
+        return reg.master_list_id(self.store.master_lists, self.brand_id)
 
     # Orders
     @cached_property
@@ -152,5 +152,5 @@ class StoreContext:
     def unsubscriptions(self) -> DataFrame:
         revoked = self.revoked_items.unionByName(self.revoked_categories)
         return revoke.unsubscriptions(
-            self.revoking_with_email, revoked, self.brand_registry, self.order_counts, self.main_list
+            self.revoking_with_email, revoked, self.brand_registry, self.order_counts, self.main_list_id
         )

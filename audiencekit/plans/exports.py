@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekit.functions.frames import attach_single_row
+from audiencekit.functions.frames import text_literal
 from audiencekit.functions.ranking import running_total
 from audiencekit.operators import changes as chg
 from audiencekit.operators import orders as ord_ops
@@ -37,7 +37,7 @@ def catalog_list_export(spark: SparkSession, store_dir: str, out_dir: str | None
     """
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "catalog_list_export", store_dir, out_dir)
-    messages = box.export_list_definitions(ctx.lists, ctx.main_list, ctx.brand_id)
+    messages = box.export_list_definitions(ctx.lists, ctx.main_list_id, ctx.brand_id)
     box.write_outbox(messages, os.path.join(folder, "outbox"))
     acks = rep.ingest_acks(ctx.store.service_replies)
     _write_registry(reg.registry_upsert(ctx.registry, ctx.lists, acks, ctx.brand_id), folder)
@@ -54,14 +54,14 @@ def catalog_list_export(spark: SparkSession, store_dir: str, out_dir: str | None
 def export_list_definitions(spark: SparkSession, store_dir: str) -> DataFrame:
     """The catalog's definitions as found in `fetch_and_create_list` messages."""
     ctx = StoreContext.open(spark, store_dir)
-    return box.list_definition_entries(box.export_list_definitions(ctx.lists, ctx.main_list, ctx.brand_id))
+    return box.list_definition_entries(box.export_list_definitions(ctx.lists, ctx.main_list_id, ctx.brand_id))
 
 
 def backfill_rows(ctx: StoreContext) -> DataFrame:
     """Complete backfill documents with their page and the brand's master list id."""
     pages = ord_ops.order_batches(ord_ops.all_valid_orders(ctx.store))
     docs = ctx.complete_documents.join(pages, "order_id")
-    return box.attach_main(docs, ctx.main_list.select("main_list_id")).select(
+    return docs.withColumn("main_list_id", text_literal(ctx.main_list_id)).select(
         "order_id", "batch_id", "email", "email_key", "fname", "lname", "subscription_date", "list_details",
         "main_list_id",
     )
@@ -73,7 +73,7 @@ def order_backfill_export(spark: SparkSession, store_dir: str, out_dir: str | No
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "order_backfill_export", store_dir, out_dir)
     rows = backfill_rows(ctx)
-    box.append_new_batches(box.export_subscriptions(rows, ctx.main_list, ctx.brand_id), os.path.join(folder, "outbox"))
+    box.append_new_batches(box.export_subscriptions(rows, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
     acks = rep.ingest_acks(ctx.store.service_replies)
     _write_registry(reg.registry_upsert(ctx.registry, ctx.lists, acks, ctx.brand_id), folder)
     return rows
@@ -82,7 +82,7 @@ def order_backfill_export(spark: SparkSession, store_dir: str, out_dir: str | No
 def export_subscriptions(spark: SparkSession, store_dir: str) -> DataFrame:
     """One `bulk_subscribe` body per page of exported orders."""
     ctx = StoreContext.open(spark, store_dir)
-    return box.subscription_bodies(backfill_rows(ctx), ctx.main_list)
+    return box.subscription_bodies(backfill_rows(ctx), ctx.main_list_id)
 
 
 def live_rows(ctx: StoreContext, order_ids: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def live_order_export(spark: SparkSession, store_dir: str, out_dir: str | None =
     events = ctx.store.status_events.filter(F.col("new_status").isin(*ord_ops.VALID_STATUSES))
     rows = live_rows(ctx, events.select("order_id"))
     docs = live_documents(ctx, rows)
-    box.write_outbox(box.export_subscriptions(docs, ctx.main_list, ctx.brand_id), os.path.join(folder, "outbox"))
+    box.write_outbox(box.export_subscriptions(docs, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
     acks = rep.ingest_acks(ctx.store.service_replies)
     # Definitions a reply may assign ids to: the catalog's, plus those made up for bought
     # entities the catalog does not list (hidden products and variations).
@@ -164,7 +164,7 @@ def catalog_change_sync(spark: SparkSession, store_dir: str, out_dir: str | None
     folder = job_folder(spark, "catalog_change_sync", store_dir, out_dir)
     found = catalog_changes(ctx, ctx.store.catalog_events)
     creates = found.filter(F.col("change") == chg.CREATE).select("kind", "entity_id", "list_name", "custom_fields")
-    messages = box.export_list_definitions(creates, ctx.main_list, ctx.brand_id).unionByName(
+    messages = box.export_list_definitions(creates, ctx.main_list_id, ctx.brand_id).unionByName(
         box.export_list_updates(found, ctx.brand_id)
     )
     box.write_outbox(messages, os.path.join(folder, "outbox"))
@@ -238,11 +238,11 @@ def sync_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     pages = ord_ops.order_batches(ord_ops.all_valid_orders(ctx.store))
     per_page = pages.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
     failed = rep.subscribe_failures(ctx.store.service_replies).groupBy("batch_id").agg(F.sum("failed").alias("failed"))
-    totals = pages.agg(F.count(F.lit(1)).cast("bigint").alias("total"))
+    total = pages.count()
     rows = per_page.join(failed, "batch_id", "left").withColumn("failed", F.coalesce("failed", F.lit(0)).cast("bigint"))
     rows = running_total(rows, "batch_id", "orders", "sent")
     rows = running_total(rows, "batch_id", "failed", "failed_so_far")
-    rows = attach_single_row(rows, totals)
+    rows = rows.withColumn("total", F.lit(total).cast("bigint"))
     # round(100 * sent / total), halves up, in exact integer arithmetic.
     percent = F.expr("(sent * 200 + total) div (total * 2)").cast("int")
     return rows.select("batch_id", "orders", "total", percent.alias("percent"), F.col("failed_so_far").cast("bigint").alias("failed"))

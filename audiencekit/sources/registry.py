@@ -69,9 +69,11 @@ def registry_for_brand(registry: DataFrame, brand_id: str) -> DataFrame:
     Output: kind, entity_id, list_id, list_name, custom_fields.
     """
     rows = registry.filter(F.col("brand_id") == F.lit(brand_id))
-    best = F.max_by(F.struct("list_id", "list_name", "custom_fields"), F.col("list_id"))
-    return rows.groupBy("kind", "entity_id").agg(best.alias("r")).select(
-        "kind", "entity_id", "r.list_id", "r.list_name", "r.custom_fields"
+    # Separate aggregates, so a job that needs only list ids never decodes field lists.
+    return rows.groupBy("kind", "entity_id").agg(
+        F.max("list_id").alias("list_id"),
+        F.max_by("list_name", "list_id").alias("list_name"),
+        F.max_by("custom_fields", "list_id").alias("custom_fields"),
     )
 
 
@@ -137,9 +139,11 @@ def registry_update(registry: DataFrame, lists: DataFrame, brand_id: str) -> Dat
     )
 
 
-def master_list_for(master_lists: DataFrame, brand_id: str) -> DataFrame:
-    """The brand's master list as a frame (brand_id, main_list_id): at most one row, since
-    the master list table holds one row per brand; empty if the brand has none."""
-    return master_lists.filter(F.col("brand_id") == F.lit(brand_id)).select(
-        "brand_id", F.col("list_id").alias("main_list_id")
-    )
+def master_list_id(master_lists: DataFrame, brand_id: str) -> str | None:
+    """The brand's master list id, or None if it has none.
+
+    The master list table holds one row per brand, so this reads a single value; jobs use
+    it as a literal instead of joining every row to a one-row frame.
+    """
+    row = master_lists.filter(F.col("brand_id") == F.lit(brand_id)).select("list_id").first()
+    return None if row is None else row[0]
