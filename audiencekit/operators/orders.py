@@ -101,8 +101,28 @@ def valid_orders_legacy(store: Store) -> DataFrame:
 
 
 def all_orders_in_status(store: Store, statuses: list[str]) -> DataFrame:
-    """Orders of both layouts in one of `statuses`: (order_id, status, order_date, modified_date)."""
-    return orders_in_status(store, statuses).unionByName(legacy_orders_in_status(store, statuses))
+    """Orders of both layouts in one of `statuses`: (order_id, status, order_date, modified_date).
+
+    One scan of the order posts: new-layout posts carry the status themselves, published
+    (old-layout) posts take it from their status term (the first in `statuses`' order).
+    """
+    status_terms = (
+        store.term_taxonomy.filter(F.col("taxonomy") == STATUS_TAXONOMY)
+        .join(store.terms.filter(F.col("slug").isin(*statuses)), "term_id")
+        .select("term_taxonomy_id", "slug")
+    )
+    rank = F.array_position(F.array(*[F.lit(x) for x in statuses]), F.col("slug"))
+    legacy = (
+        store.term_relationships.join(status_terms, "term_taxonomy_id")
+        .groupBy(F.col("object_id").alias("id"))
+        .agg(F.min_by("slug", rank).alias("slug"))
+    )
+    wanted = [STATUS_PREFIX + x for x in statuses]
+    posts = _order_posts(store).filter(F.col("post_status").isin(*wanted, LEGACY_ORDER_STATUS))
+    status = F.when(
+        F.col("post_status") == LEGACY_ORDER_STATUS, F.col("slug")
+    ).otherwise(F.substring("post_status", len(STATUS_PREFIX) + 1, 1 << 30))
+    return posts.join(legacy, "id", "left").select(*_order_columns(status)).filter(F.col("status").isNotNull())
 
 
 def all_valid_orders(store: Store) -> DataFrame:
@@ -137,8 +157,10 @@ def contactable_orders(orders: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def contactable_valid_orders(store: Store) -> DataFrame:
-    """Valid orders of both layouts that have an address."""
-    return contactable_orders(all_valid_orders(store), order_contacts(store)).select(
+    """Valid orders of both layouts that have an address (valid orders are order posts, so
+    the contacts need no separate check of the post type)."""
+    contacts = _first_value_per_key(store.postmeta, "post_id", CONTACT_KEYS, "order_id")
+    return contactable_orders(all_valid_orders(store), contacts).select(
         "order_id", "status", "order_date", "modified_date", "email", "email_key", "fname", "lname"
     )
 
@@ -211,6 +233,52 @@ def line_attributes(store: Store) -> DataFrame:
     )
 
 
+def line_details(store: Store) -> DataFrame:
+    """Every `line_item` line with all it needs, from one pass over the line metadata:
+    (order_item_id, order_id, item_name, product_id, variation_id, chained, fields).
+
+    The same rules as `order_lines`, `exclude_chained_items` and `line_attributes`: ids
+    from the lowest-meta_id rows (0, '' or text meaning none), `chained` when a
+    `_chained_product_of` row exists, and the customer-facing fields (null when none).
+    The line metadata is the largest table; pipelines that need several of these read
+    it once here.
+    """
+    terms = attribute_term_names(store).select(
+        "taxonomy", F.col("slug").alias("meta_value"), F.col("name").alias("term_name")
+    )
+    meta = store.order_itemmeta.withColumn(
+        "taxonomy", F.when(F.col("meta_key").startswith(ATTRIBUTE_PREFIX), F.col("meta_key"))
+    ).join(terms, ["taxonomy", "meta_value"], "left")
+    is_field = ~F.col("meta_key").startswith("_") & F.col("meta_value").isNotNull()
+    field_key = F.when(
+        F.col("taxonomy").isNotNull(), F.substring("meta_key", len(ATTRIBUTE_PREFIX) + 1, 1 << 30)
+    ).otherwise(F.col("meta_key"))
+    field = F.struct(
+        field_key.alias("key"), (-F.col("meta_id")).alias("order"), F.coalesce("term_name", "meta_value").alias("value")
+    )
+    per_line = meta.groupBy("order_item_id").agg(
+        F.min_by("meta_value", F.when(F.col("meta_key") == PRODUCT_ID_KEY, F.col("meta_id"))).alias("product_id"),
+        F.min_by("meta_value", F.when(F.col("meta_key") == VARIATION_ID_KEY, F.col("meta_id"))).alias("variation_id"),
+        F.max(F.col("meta_key") == CHAINED_KEY).alias("chained"),
+        F.array_sort(F.collect_list(F.when(is_field, field))).alias("_fields"),
+    )
+    # Sorted by key, then newest first: the first entry of each key wins.
+    latest = F.filter(
+        F.col("_fields"), lambda f, i: (i == 0) | (F.get(F.col("_fields"), i - 1)["key"] != f["key"])
+    )
+    fields = F.when(F.size("_fields") > 0, F.map_from_entries(F.transform(latest, lambda f: F.struct(f["key"], f["value"]))))
+    lines = store.order_items.filter(F.col("order_item_type") == LINE_ITEM)
+    return lines.join(per_line, "order_item_id", "left").select(
+        "order_item_id",
+        "order_id",
+        F.col("order_item_name").alias("item_name"),
+        post_id_value(F.col("product_id")).alias("product_id"),
+        post_id_value(F.col("variation_id")).alias("variation_id"),
+        F.coalesce(F.col("chained"), F.lit(False)).alias("chained"),
+        fields.alias("fields"),
+    )
+
+
 def order_contents(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """(order_id, kind, entity_id): distinct products and variations on the lines of `orders`."""
     scoped = lines.join(orders.select("order_id"), "order_id", "left_semi")

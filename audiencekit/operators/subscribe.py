@@ -80,61 +80,79 @@ def category_subscriptions(lines: DataFrame, categories: DataFrame, registry: Da
     return _join_registry(items, registry, "category", mode).select("order_id", "entity_id", "list_id")
 
 
-def _entries(product_subs: DataFrame | None, category_subs: DataFrame | None, variation_subs: DataFrame | None) -> DataFrame | None:
-    """(order_id, k, pos, list_id, fields): every entry with its sort keys."""
+def subscription_entries(
+    lines: DataFrame,
+    categories: DataFrame,
+    registry: DataFrame,
+    mode: str = BACKFILL,
+    kinds: tuple[str, ...] = ("product", "category", "variation"),
+) -> DataFrame:
+    """(order_id, kind, entity_id, pos, list_id, fields): every list entry of `lines` in
+    one pass.
+
+    `lines` carries order_item_id, order_id, product_id, variation_id and the line's
+    attribute `fields` (null when none). Each line yields its product entry (one per line,
+    positioned by the line and carrying its fields), and its variation and its product's
+    direct categories (once per order). All kinds meet the registry in a single join on
+    (kind, entity_id); backfill keeps listed entities only, live keeps all, with a null
+    list id where none exists yet.
+    """
+    per_product = categories.groupBy("product_id").agg(F.array_sort(F.collect_set("category_id")).alias("_cats"))
     empty = F.create_map().cast("map<string,string>")
+    item = "struct<kind:string,entity_id:bigint,pos:bigint,fields:map<string,string>>"
+    none = F.array().cast(f"array<{item}>")
+
+    def entry(kind: str, entity: Column, pos: Column, fields: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"), entity.cast("bigint").alias("entity_id"), pos.cast("bigint").alias("pos"),
+            fields.alias("fields"),
+        )
+
     parts = []
-    if product_subs is not None:
-        parts.append(product_subs.select(
-            "order_id", F.lit(KIND_ORDER["product"]).alias("k"), F.col("order_item_id").alias("pos"), "list_id", "fields"
-        ))
-    if category_subs is not None:
-        parts.append(category_subs.select(
-            "order_id", F.lit(KIND_ORDER["category"]).alias("k"), F.lit(0).cast("bigint").alias("pos"), "list_id",
-            empty.alias("fields"),
-        ))
-    if variation_subs is not None:
-        parts.append(variation_subs.select(
-            "order_id", F.lit(KIND_ORDER["variation"]).alias("k"), F.lit(0).cast("bigint").alias("pos"), "list_id",
-            empty.alias("fields"),
-        ))
-    if not parts:
-        return None
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def subscription_documents(
-    orders: DataFrame,
-    product_subs: DataFrame | None,
-    category_subs: DataFrame | None,
-    variation_subs: DataFrame | None,
-) -> DataFrame:
+    if "product" in kinds:
+        product = entry("product", F.col("product_id"), F.col("order_item_id"), F.coalesce(F.col("fields"), empty))
+        parts.append(F.when(F.col("product_id").isNotNull(), F.array(product)).otherwise(none))
+    if "variation" in kinds:
+        variation = entry("variation", F.col("variation_id"), F.lit(None), empty)
+        parts.append(F.when(F.col("variation_id").isNotNull(), F.array(variation)).otherwise(none))
+    if "category" in kinds:
+        cats = F.coalesce(F.col("_cats"), F.array().cast("array<bigint>"))
+        parts.append(F.transform(cats, lambda c: entry("category", c, F.lit(None), empty)))
+    # A product entry's position is its line; variations and categories (no position)
+    # appear once per order.
+    items = lines.join(per_product, "product_id", "left").select("order_id", F.explode(F.concat(*parts)).alias("e"))
+    entries = items.select("order_id", "e.kind", "e.entity_id", "e.pos", "e.fields").dropDuplicates(
+        ["order_id", "kind", "entity_id", "pos"]
+    )
+    how = "inner" if mode == BACKFILL else "left"
+    listed = entries.join(registry.select("kind", "entity_id", "list_id"), ["kind", "entity_id"], how)
+    return listed.select("order_id", "kind", "entity_id", "pos", "list_id", "fields")
+
+
+def subscription_documents(orders: DataFrame, entries: DataFrame) -> DataFrame:
     """One document per contactable order: contact, date and its list entries.
 
     `list_details` holds product entries by line, then category entries by list id, then
-    variation entries by list id; kinds switched off are passed as None. Orders with no
-    entry keep an empty array. A document's size is bounded by its order's lines.
+    variation entries by list id. Orders with no entry keep an empty array. A document's
+    size is bounded by its order's lines.
     """
-    entries = _entries(product_subs, category_subs, variation_subs)
+    rank = F.when(F.col("kind") == "product", 0).when(F.col("kind") == "category", 1).otherwise(2)
+    # Maps are not orderable; entries are sorted with their fields as (key, value) pairs.
+    sortable = entries.select(
+        "order_id", F.struct(rank.alias("k"), "pos", "list_id", F.map_entries("fields").alias("pairs")).alias("_e")
+    )
     docs = orders.select(
         "order_id", "email", "email_key", "fname", "lname", F.col("order_date").alias("subscription_date")
     )
-    empty = F.array().cast(f"array<{ENTRY}>")
-    if entries is None:
-        return docs.withColumn("list_details", empty)
-    # Maps are not orderable; entries are sorted with their fields as (key, value) pairs.
-    sortable = F.struct("k", "pos", "list_id", F.map_entries("fields").alias("pairs"))
-    nested = entries.groupBy("order_id").agg(F.array_sort(F.collect_list(sortable)).alias("_entries"))
+    grouped = docs.join(sortable, "order_id", "left").groupBy(
+        "order_id", "email", "email_key", "fname", "lname", "subscription_date"
+    ).agg(F.array_sort(F.collect_list("_e")).alias("_entries"))
     details = F.transform(
         F.col("_entries"),
         lambda e: F.struct(e["list_id"].alias("list_id"), F.map_from_entries(e["pairs"]).alias("fields")),
     )
-    return docs.join(nested, "order_id", "left").select(
-        "order_id", "email", "email_key", "fname", "lname", "subscription_date",
-        F.coalesce(details, empty).alias("list_details"),
+    return grouped.select(
+        "order_id", "email", "email_key", "fname", "lname", "subscription_date", details.alias("list_details")
     )
 
 

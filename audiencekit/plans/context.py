@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audiencekit.operators import catalog, orders, revoke, subscribe
 from audiencekit.session import materialize
@@ -80,11 +81,12 @@ class StoreContext:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return orders.order_lines(self.store)
+        """Every line with ids, bundle flag and fields, from one pass over line metadata."""
+        return orders.line_details(self.store)
 
     @cached_property
     def unchained_lines(self) -> DataFrame:
-        return orders.exclude_chained_items(self.lines, self.store)
+        return self.lines.filter(~F.col("chained"))
 
     @cached_property
     def bought_lines(self) -> DataFrame:
@@ -93,7 +95,7 @@ class StoreContext:
 
     @cached_property
     def attributes(self) -> DataFrame:
-        return orders.line_attributes(self.store)
+        return self.lines.filter(F.col("fields").isNotNull()).select("order_item_id", "fields")
 
     # Subscriptions (backfill unless stated)
     def product_subs(self, mode: str = subscribe.BACKFILL) -> DataFrame:
@@ -105,14 +107,14 @@ class StoreContext:
     def category_subs(self, mode: str = subscribe.BACKFILL) -> DataFrame:
         return subscribe.category_subscriptions(self.bought_lines, self.categories, self.brand_registry, mode)
 
-    def documents(self, mode: str = subscribe.BACKFILL) -> DataFrame:
+    def entries(self, mode: str = subscribe.BACKFILL) -> DataFrame:
+        """List entries of the unchained lines of all orders, for the kinds switched on."""
         o = self.opts
-        return subscribe.subscription_documents(
-            self.contactable,
-            self.product_subs(mode) if o.products else None,
-            self.category_subs(mode) if o.categories else None,
-            self.variation_subs(mode) if o.variations else None,
-        )
+        kinds = tuple(k for k, on in (("product", o.products), ("category", o.categories), ("variation", o.variations)) if on)
+        return subscribe.subscription_entries(self.unchained_lines, self.categories, self.brand_registry, mode, kinds)
+
+    def documents(self, mode: str = subscribe.BACKFILL) -> DataFrame:
+        return subscribe.subscription_documents(self.contactable, self.entries(mode))
 
     @cached_property
     def complete_documents(self) -> DataFrame:

@@ -19,7 +19,7 @@ from audiencekit.operators import changes as chg
 from audiencekit.operators import orders as ord_ops
 from audiencekit.operators import subscribe
 from audiencekit.plans.context import StoreContext
-from audiencekit.session import job_folder
+from audiencekit.session import job_folder, materialize
 from audiencekit.sinks import outbox as box
 from audiencekit.sources import registry as reg
 from audiencekit.sources import replies as rep
@@ -72,7 +72,7 @@ def order_backfill_export(spark: SparkSession, store_dir: str, out_dir: str | No
     pages already written by an earlier run skipped, created list ids recorded."""
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "order_backfill_export", store_dir, out_dir)
-    rows = backfill_rows(ctx)
+    rows = materialize(backfill_rows(ctx))
     box.append_new_batches(box.export_subscriptions(rows, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
     acks = rep.ingest_acks(ctx.store.service_replies)
     _write_registry(reg.registry_upsert(ctx.registry, ctx.lists, acks, ctx.brand_id), folder)
@@ -105,7 +105,7 @@ def live_order_export(spark: SparkSession, store_dir: str, out_dir: str | None =
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "live_order_export", store_dir, out_dir)
     events = ctx.store.status_events.filter(F.col("new_status").isin(*ord_ops.VALID_STATUSES))
-    rows = live_rows(ctx, events.select("order_id"))
+    rows = materialize(live_rows(ctx, events.select("order_id")))
     docs = live_documents(ctx, rows)
     box.write_outbox(box.export_subscriptions(docs, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
     acks = rep.ingest_acks(ctx.store.service_replies)
@@ -162,7 +162,7 @@ def catalog_change_sync(spark: SparkSession, store_dir: str, out_dir: str | None
     registry only what successful replies acknowledge."""
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "catalog_change_sync", store_dir, out_dir)
-    found = catalog_changes(ctx, ctx.store.catalog_events)
+    found = materialize(catalog_changes(ctx, ctx.store.catalog_events))
     creates = found.filter(F.col("change") == chg.CREATE).select("kind", "entity_id", "list_name", "custom_fields")
     messages = box.export_list_definitions(creates, ctx.main_list_id, ctx.brand_id).unionByName(
         box.export_list_updates(found, ctx.brand_id)
@@ -202,7 +202,7 @@ def refund_export(spark: SparkSession, store_dir: str, out_dir: str | None = Non
     """Turn refunds and cancellations into `bulk_unsubscribe` messages (rerun overwrites)."""
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "refund_export", store_dir, out_dir)
-    rows = refund_rows(ctx)
+    rows = materialize(refund_rows(ctx))
     box.write_outbox(box.export_unsubscriptions(rows, ctx.brand_id), os.path.join(folder, "outbox"))
     return rows
 

@@ -39,7 +39,8 @@ def order_lines(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def exclude_chained_items(spark: SparkSession, store_dir: str) -> DataFrame:
     """Order lines that are not bundle components."""
-    return StoreContext.open(spark, store_dir).unchained_lines
+    store = scan_store(spark, store_dir)
+    return orders.exclude_chained_items(orders.order_lines(store), store)
 
 
 def line_attributes(spark: SparkSession, store_dir: str) -> DataFrame:

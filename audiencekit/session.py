@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +63,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once for a job that reads it several times.
 
     With a checkpoint folder named by the session (`spark.checkpoint.dir`), the frame is
-    written there (a reliable checkpoint: it survives the loss of executors and cuts the
-    lineage); otherwise it is persisted in memory and on disk.
+    written there as a parquet table and read back: one computation, a cut lineage, and
+    a copy that survives the loss of executors. Without one, it is persisted in memory
+    and on disk.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder and not sc.getCheckpointDir():
-        sc.setCheckpointDir(folder)
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = os.path.join(folder, "audiencekit-frames", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
