@@ -6,11 +6,12 @@ import pytest
 
 from audiencekit.plans import catalog, orders, refunds, reference_sql, reference_sql_names, subscriptions
 from audiencekit.plans import registry as registry_jobs
+from audiencekit.streaming import jobs as stream_jobs
 from tests.conftest import data_dir, diff, duck, duck_rows, spark_rows
 
 JOBS = {
     name: getattr(module, name)
-    for module in (catalog, orders, subscriptions, refunds, registry_jobs)
+    for module in (catalog, orders, subscriptions, refunds, registry_jobs, stream_jobs)
     for name in dir(module)
     if name in reference_sql_names()
 }
