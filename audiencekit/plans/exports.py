@@ -106,14 +106,13 @@ def live_order_export(spark: SparkSession, store_dir: str, out_dir: str | None =
     folder = job_folder(spark, "live_order_export", store_dir, out_dir)
     events = ctx.store.status_events.filter(F.col("new_status").isin(*ord_ops.VALID_STATUSES))
     rows = materialize(live_rows(ctx, events.select("order_id")))
-    docs = live_documents(ctx, rows)
+    lines = ctx.unchained_lines.join(rows.select("order_id"), "order_id", "left_semi")
+    bought = subscribe.bought_entities(lines, ctx.categories)
+    missing = materialize(subscribe.missing_lists(bought, ctx.brand_registry, ctx.lists, lines))
+    docs = live_documents(ctx, rows, bought, missing)
     box.write_outbox(box.export_subscriptions(docs, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
-    acks = rep.ingest_acks(ctx.store.service_replies)
     # Definitions a reply may assign ids to: the catalog's, plus those made up for bought
     # entities the catalog does not list (hidden products and variations).
-    missing = subscribe.missing_lists(
-        subscribe.bought_entities(ctx.bought_lines, ctx.categories), ctx.brand_registry, ctx.lists, ctx.bought_lines
-    )
     made_up = missing.select(
         "kind", "entity_id", F.col("list_name").alias("made_name"), F.col("custom_fields").alias("made_fields")
     )
@@ -123,19 +122,17 @@ def live_order_export(spark: SparkSession, store_dir: str, out_dir: str | None =
         F.coalesce("list_name", "made_name").alias("list_name"),
         F.coalesce("custom_fields", "made_fields").alias("custom_fields"),
     )
+    acks = rep.ingest_acks(ctx.store.service_replies)
     _write_registry(reg.registry_upsert(ctx.registry, creatable, acks, ctx.brand_id), folder)
     return rows
 
 
-def live_documents(ctx: StoreContext, rows: DataFrame) -> DataFrame:
+def live_documents(ctx: StoreContext, rows: DataFrame, bought: DataFrame, missing: DataFrame) -> DataFrame:
     """Live `bulk_subscribe` documents for `rows`: entries for listed entities and the
-    definitions of lists to create, paged by order id."""
+    definitions of the lists to create, paged by order id."""
     orders = ctx.contactable.join(rows.select("order_id"), "order_id", "left_semi")
     docs = ctx.documents(subscribe.LIVE).join(rows.select("order_id"), "order_id", "left_semi")
     docs = docs.withColumn("list_details", F.filter("list_details", lambda e: e["list_id"].isNotNull()))
-    lines = ctx.unchained_lines.join(orders.select("order_id"), "order_id", "left_semi")
-    bought = subscribe.bought_entities(lines, ctx.categories)
-    missing = subscribe.missing_lists(bought, ctx.brand_registry, ctx.lists, lines)
     per_order = bought.join(missing, ["kind", "entity_id"]).groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct("kind", "entity_id", "list_name", "custom_fields"))).alias(
             "list_creation_details"
