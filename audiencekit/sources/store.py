@@ -8,13 +8,13 @@ Catalyst can push filters and column pruning into each scan.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencekit import schemas
+from audiencekit.sources import paths
 
 
 @dataclass
@@ -33,8 +33,9 @@ class Store:
         return self.spark.read.schema(schema).options(**self.options).format(self.fmt).load(path)
 
     def table_path(self, name: str) -> str:
-        path = os.path.join(self.source, f"{self.prefix}{name}")
-        if self.fmt == "parquet" and os.path.exists(path + ".parquet"):
+        """`<source>/<prefix><name>`, or the same with a `.parquet` suffix if that exists."""
+        path = self.source.rstrip("/") + f"/{self.prefix}{name}"
+        if self.fmt == "parquet" and paths.exists(self.spark, path + ".parquet"):
             return path + ".parquet"
         return path
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit import schemas
+from audiencekit.sources import paths
 
 SUBSCRIBE = "subscribe"
 UNSUBSCRIBE = "unsubscribe"
@@ -27,8 +28,9 @@ def read_feed(spark: SparkSession, path: str, schema, max_files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if paths.is_file(spark, path):
+        folder, name = paths.parent_and_name(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     # New files may land in sub-folders (one per delivery); all of them are the feed.
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
