@@ -115,3 +115,30 @@ def test_stream_sync_equals_batch_sync(spark, ctx, tmp_path):
     batch = order_sync.order_sync_actions(log, log, ctx)
     cols = order_sync.ACTION_COLUMNS
     assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
+
+
+CATALOG_FEED = [
+    # Made-up catalog feed rows: (event_id, ts, type, entity id); one arrives twice.
+    (1, t(1), "product_saved", 20),
+    (2, t(2), "category_edited", 1),
+    (3, t(3), "category_added", 4),
+    (1, t(1), "product_saved", 20),
+]
+
+
+def test_catalog_stream_acknowledges_and_resumes(spark, tmp_path):
+    from audiencekit.sources import scan_store
+    from audiencekit.streaming import catalog_sync
+
+    folder = golden.build(spark, str(tmp_path / "store"))
+    spark.createDataFrame(CATALOG_FEED, schemas.CATALOG_EVENTS).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(folder, "catalog_events.parquet")
+    )
+    out = str(tmp_path / "out")
+    first = catalog_sync.run_catalog_sync(spark, folder, out_dir=out)
+    rows = {(r.kind, r.entity_id): (r.change, r.acknowledged) for r in first.collect()}
+    # The product's stored fields lack its attribute field; variation 22 has no list yet.
+    assert rows == {("product", 20): ("update", True), ("variation", 22): ("create", True)}
+    again = catalog_sync.run_catalog_sync(spark, folder, out_dir=out)
+    assert again.count() == first.count()
+    assert scan_store(spark, folder).catalog_events.count() == 4
