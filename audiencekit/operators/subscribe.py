@@ -12,7 +12,7 @@ splits skewed keys (one gift card can be on a tenth of all lines) when it is not
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekit.functions import BASE_FIELDS
@@ -297,3 +297,24 @@ def distinct_emails(docs: DataFrame) -> DataFrame:
 def login_link_for(email: Column, account_url: str) -> Column:
     """A stable per-address link under `account_url` (a hash of the address key)."""
     return F.concat(F.lit(account_url), F.lit("?login="), F.sha2(F.lower(F.trim(email)), 256))
+
+
+def list_growth(docs: DataFrame, master_list_id: str | None) -> DataFrame:
+    """(list_id, month, new_members, members): per list and month, the buyers whose first
+    subscription to it falls in that month, and the list's size at the month's end.
+
+    Each (list, address) pair is reduced to its first date before anything is grouped
+    by list, so a list holding every buyer is never gathered in one task; the running
+    size is a window over one list's months.
+    """
+    entries = docs.select("email_key", "subscription_date", F.explode("list_details.list_id").alias("list_id"))
+    if master_list_id is not None:
+        entries = entries.unionByName(
+            docs.select("email_key", "subscription_date", F.lit(master_list_id).cast("string").alias("list_id"))
+        )
+    first = entries.groupBy("list_id", "email_key").agg(F.min("subscription_date").alias("first_date"))
+    monthly = first.groupBy("list_id", F.date_trunc("month", "first_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("new_members")
+    )
+    so_far = Window.partitionBy("list_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select("list_id", "month", "new_members", F.sum("new_members").over(so_far).alias("members"))
