@@ -233,6 +233,28 @@ def line_attributes(store: Store) -> DataFrame:
     )
 
 
+def line_ids(store: Store) -> DataFrame:
+    """(order_item_id, order_id, item_name, product_id, variation_id, chained) for every
+    `line_item`: the rules of `order_lines` plus the bundle flag, from one aggregation
+    over only the id and bundle rows of the line metadata."""
+    keys = {"product_id": PRODUCT_ID_KEY, "variation_id": VARIATION_ID_KEY, "chained_of": CHAINED_KEY}
+    rows = store.order_itemmeta.filter(F.col("meta_key").isin(*keys.values()))
+    per_line = rows.groupBy("order_item_id").agg(
+        F.min_by("meta_value", F.when(F.col("meta_key") == PRODUCT_ID_KEY, F.col("meta_id"))).alias("product_id"),
+        F.min_by("meta_value", F.when(F.col("meta_key") == VARIATION_ID_KEY, F.col("meta_id"))).alias("variation_id"),
+        F.max(F.col("meta_key") == CHAINED_KEY).alias("chained"),
+    )
+    lines = store.order_items.filter(F.col("order_item_type") == LINE_ITEM)
+    return lines.join(per_line, "order_item_id", "left").select(
+        "order_item_id",
+        "order_id",
+        F.col("order_item_name").alias("item_name"),
+        post_id_value(F.col("product_id")).alias("product_id"),
+        post_id_value(F.col("variation_id")).alias("variation_id"),
+        F.coalesce(F.col("chained"), F.lit(False)).alias("chained"),
+    )
+
+
 def line_details(store: Store) -> DataFrame:
     """Every `line_item` line with all it needs, from one pass over the line metadata:
     (order_item_id, order_id, item_name, product_id, variation_id, chained, fields).

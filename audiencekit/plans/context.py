@@ -81,13 +81,18 @@ class StoreContext:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Every line with ids, bundle flag and fields, from one pass over line metadata."""
-        return orders.line_details(self.store)
+        """Every line with its ids and bundle flag (only those rows of the line metadata)."""
+        return orders.line_ids(self.store)
 
     @cached_property
     def unchained_lines(self) -> DataFrame:
         return self.lines.filter(~F.col("chained"))
 
+    @cached_property
+    def detailed_lines(self) -> DataFrame:
+        """Unchained lines with their attribute fields, from one pass over line metadata."""
+        return orders.line_details(self.store).filter(~F.col("chained"))
+
     @cached_property
     def bought_lines(self) -> DataFrame:
         """Unchained lines of contactable valid orders."""
@@ -95,7 +100,7 @@ class StoreContext:
 
     @cached_property
     def attributes(self) -> DataFrame:
-        return self.lines.filter(F.col("fields").isNotNull()).select("order_item_id", "fields")
+        return orders.line_attributes(self.store)
 
     # Subscriptions (backfill unless stated)
     def product_subs(self, mode: str = subscribe.BACKFILL) -> DataFrame:
@@ -111,7 +116,7 @@ class StoreContext:
         """List entries of the unchained lines of all orders, for the kinds switched on."""
         o = self.opts
         kinds = tuple(k for k, on in (("product", o.products), ("category", o.categories), ("variation", o.variations)) if on)
-        return subscribe.subscription_entries(self.unchained_lines, self.categories, self.brand_registry, mode, kinds)
+        return subscribe.subscription_entries(self.detailed_lines, self.categories, self.brand_registry, mode, kinds)
 
     def documents(self, mode: str = subscribe.BACKFILL) -> DataFrame:
         return subscribe.subscription_documents(self.contactable, self.entries(mode))
