@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.functions import BASE_FIELDS, php_array_keys, strip_prefix, type_label
+from audiencekit.session import materialize
 from audiencekit.sources import Store
 
 VISIBLE_STATUSES = ["publish", "private"]
@@ -226,9 +227,11 @@ def _category_edges(store: Store) -> DataFrame:
     return cats.join(by_term, "parent", "left").select("id", "parent_id", "name")
 
 
-def _recursion_bound(edges: DataFrame) -> int:
-    # A simple path cannot be longer than the number of categories.
-    return edges.count() + 2
+def _walkable_edges(store: Store) -> tuple[DataFrame, int]:
+    """The category edges, computed once for a walk that reads them at every step, and a
+    bound on the walk's depth (a simple path is no longer than the number of categories)."""
+    edges = materialize(_category_edges(store))
+    return edges, edges.count() + 2
 
 
 def category_lists(store: Store, login_links: bool = False) -> DataFrame:
@@ -237,8 +240,7 @@ def category_lists(store: Store, login_links: bool = False) -> DataFrame:
     Categories on or below a parent cycle are not reachable from any root and get no
     list. Names are joined exactly as stored.
     """
-    edges = _category_edges(store)
-    bound = _recursion_bound(edges)
+    edges, bound = _walkable_edges(store)
     spark = edges.sparkSession
     paths = spark.sql(
         f"""
@@ -264,8 +266,7 @@ def category_descendants(store: Store, roots: DataFrame | None = None) -> DataFr
     """(root_id, category_id, depth): each category with itself (depth 0) and every
     category below it, depth being the shortest number of parent steps. Inside a cycle
     each member reaches the others; the visited path stops the walk."""
-    edges = _category_edges(store)
-    bound = _recursion_bound(edges)
+    edges, bound = _walkable_edges(store)
     spark = edges.sparkSession
     starts = edges.select("id") if roots is None else roots.select(F.col(roots.columns[0]).alias("id"))
     walk = spark.sql(
