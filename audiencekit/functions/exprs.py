@@ -51,6 +51,11 @@ def type_label(slug: Column) -> Column:
     )
 
 
+def utc_text(ts: Column, pattern: str) -> Column:
+    """A timestamp's UTC wall-clock time as text, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+
+
 def gmt_text(ts: Column) -> Column:
-    """A timestamp as `yyyy-MM-dd HH:mm:ss` (the session time zone is UTC)."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """A timestamp as `yyyy-MM-dd HH:mm:ss` in UTC."""
+    return utc_text(ts, "yyyy-MM-dd HH:mm:ss")

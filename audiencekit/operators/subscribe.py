@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekit.functions import BASE_FIELDS
+from audiencekit.functions.exprs import utc_text
 from audiencekit.sources import Store
 from audiencekit.sources.registry import master_list_id
 
@@ -300,7 +301,7 @@ def login_link_for(email: Column, account_url: str) -> Column:
 
 
 def list_growth(docs: DataFrame, master_list_id: str | None) -> DataFrame:
-    """(list_id, month, new_members, members): per list and month, the buyers whose first
+    """(list_id, month, new_members, members): per list and month (`yyyy-MM`, UTC), the buyers whose first
     subscription to it falls in that month, and the list's size at the month's end.
 
     Each (list, address) pair is reduced to its first date before anything is grouped
@@ -313,7 +314,7 @@ def list_growth(docs: DataFrame, master_list_id: str | None) -> DataFrame:
             docs.select("email_key", "subscription_date", F.lit(master_list_id).cast("string").alias("list_id"))
         )
     first = entries.groupBy("list_id", "email_key").agg(F.min("subscription_date").alias("first_date"))
-    monthly = first.groupBy("list_id", F.date_trunc("month", "first_date").alias("month")).agg(
+    monthly = first.groupBy("list_id", utc_text(F.col("first_date"), "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("new_members")
     )
     so_far = Window.partitionBy("list_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
