@@ -1,8 +1,7 @@
-"""Small DataFrame helpers shared by the operators."""
+"""Small column helpers shared by the operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from audiencekit.operators import orders
 from audiencekit.plans.context import StoreContext
@@ -56,13 +55,3 @@ def order_batches(spark: SparkSession, store_dir: str) -> DataFrame:
 def order_contents(spark: SparkSession, store_dir: str) -> DataFrame:
     """Distinct products and variations of every order, bundled lines included."""
     return StoreContext.open(spark, store_dir).contents
-
-
-def valid_order_pages(ctx: StoreContext) -> DataFrame:
-    """(order_id, batch_id) of the context's valid orders."""
-    return orders.order_batches(orders.all_valid_orders(ctx.store))
-
-
-def order_ids_with_status(events: DataFrame, statuses: list[str]) -> DataFrame:
-    """Distinct order ids of feed events whose new status is one of `statuses`."""
-    return events.filter(F.col("new_status").isin(*statuses)).select("order_id").distinct()
