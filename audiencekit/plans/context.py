@@ -43,8 +43,9 @@ class StoreContext:
         definitions already computed are shared)."""
         other = StoreContext(self.store, self.brand_id, self.opts)
         other.__dict__["registry"] = registry
-        if "lists" in self.__dict__:
-            other.__dict__["lists"] = self.__dict__["lists"]
+        for name in ("lists", "shared_lists"):
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
         return other
 
     @property
@@ -54,8 +55,14 @@ class StoreContext:
     # Catalog
     @cached_property
     def lists(self) -> DataFrame:
+        """The catalog's list definitions, for the kinds switched on."""
         o = self.opts
-        return materialize(catalog.list_catalog(self.store, o.products, o.variations, o.categories, o.login_links))
+        return catalog.list_catalog(self.store, o.products, o.variations, o.categories, o.login_links)
+
+    @cached_property
+    def shared_lists(self) -> DataFrame:
+        """The catalog's list definitions computed once, for jobs that read them several times."""
+        return materialize(self.lists)
 
     @cached_property
     def categories(self) -> DataFrame:

@@ -37,10 +37,10 @@ def catalog_list_export(spark: SparkSession, store_dir: str, out_dir: str | None
     """
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "catalog_list_export", store_dir, out_dir)
-    messages = box.export_list_definitions(ctx.lists, ctx.main_list_id, ctx.brand_id)
+    messages = box.export_list_definitions(ctx.shared_lists, ctx.main_list_id, ctx.brand_id)
     box.write_outbox(messages, os.path.join(folder, "outbox"))
     acks = rep.ingest_acks(ctx.store.service_replies)
-    _write_registry(reg.registry_upsert(ctx.registry, ctx.lists, acks, ctx.brand_id), folder)
+    _write_registry(reg.registry_upsert(ctx.registry, ctx.shared_lists, acks, ctx.brand_id), folder)
     rep.master_list_upsert(ctx.store.master_lists, ctx.store.service_replies).write.mode("overwrite").parquet(
         os.path.join(folder, "master_lists")
     )
@@ -54,7 +54,7 @@ def catalog_list_export(spark: SparkSession, store_dir: str, out_dir: str | None
 def export_list_definitions(spark: SparkSession, store_dir: str) -> DataFrame:
     """The catalog's definitions as found in `fetch_and_create_list` messages."""
     ctx = StoreContext.open(spark, store_dir)
-    return box.list_definition_entries(box.export_list_definitions(ctx.lists, ctx.main_list_id, ctx.brand_id))
+    return box.list_definition_entries(box.export_list_definitions(ctx.shared_lists, ctx.main_list_id, ctx.brand_id))
 
 
 def backfill_rows(ctx: StoreContext) -> DataFrame:
@@ -108,7 +108,7 @@ def live_order_export(spark: SparkSession, store_dir: str, out_dir: str | None =
     rows = materialize(live_rows(ctx, events.select("order_id")))
     lines = ctx.unchained_lines.join(rows.select("order_id"), "order_id", "left_semi")
     bought = subscribe.bought_entities(lines, ctx.categories)
-    missing = materialize(subscribe.missing_lists(bought, ctx.brand_registry, ctx.lists, lines))
+    missing = materialize(subscribe.missing_lists(bought, ctx.brand_registry, ctx.shared_lists, lines))
     docs = live_documents(ctx, rows, bought, missing)
     box.write_outbox(box.export_subscriptions(docs, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
     # Definitions a reply may assign ids to: the catalog's, plus those made up for bought
@@ -116,7 +116,7 @@ def live_order_export(spark: SparkSession, store_dir: str, out_dir: str | None =
     made_up = missing.select(
         "kind", "entity_id", F.col("list_name").alias("made_name"), F.col("custom_fields").alias("made_fields")
     )
-    creatable = ctx.lists.join(made_up, ["kind", "entity_id"], "full").select(
+    creatable = ctx.shared_lists.join(made_up, ["kind", "entity_id"], "full").select(
         "kind",
         "entity_id",
         F.coalesce("list_name", "made_name").alias("list_name"),
@@ -149,8 +149,8 @@ def live_documents(ctx: StoreContext, rows: DataFrame, bought: DataFrame, missin
 
 def catalog_changes(ctx: StoreContext, events: DataFrame) -> DataFrame:
     """Product and category list changes for `events`, with the category rows' fields."""
-    products = chg.product_list_changes(events, ctx.store, ctx.brand_registry, ctx.lists)
-    categories = chg.category_list_changes(events, ctx.store, ctx.brand_registry, ctx.lists)
+    products = chg.product_list_changes(events, ctx.store, ctx.brand_registry, ctx.shared_lists)
+    categories = chg.category_list_changes(events, ctx.store, ctx.brand_registry, ctx.shared_lists)
     return products.unionByName(categories).select(*chg.CHANGE_COLUMNS)
 
 
