@@ -246,14 +246,22 @@ def product_list_buyers(product_subs: DataFrame, orders: DataFrame) -> DataFrame
     return subs.groupBy("list_id", "entity_id").agg(F.countDistinct("email_key").alias("buyers"))
 
 
-def list_member_counts(docs: DataFrame, master_subs: DataFrame) -> DataFrame:
+def _memberships(docs: DataFrame, master_list_id: str | None, *extra: str) -> DataFrame:
+    """(list_id, email_key, extra...) for every list entry of the documents and, when the
+    brand has one, the master list: one pass over the documents."""
+    ids = F.col("list_details.list_id")
+    if master_list_id is not None:
+        ids = F.concat(ids, F.array(F.lit(master_list_id).cast("string")))
+    return docs.select("email_key", *extra, F.explode(ids).alias("list_id"))
+
+
+def list_member_counts(docs: DataFrame, master_list_id: str | None) -> DataFrame:
     """(list_id, members): distinct buyer addresses per list, master list included.
 
     Pairs are de-duplicated first (a partial aggregation on (list_id, email_key)), so the
     master list, which holds every buyer, is counted without gathering it in one task.
     """
-    entries = docs.select("email_key", F.explode("list_details.list_id").alias("list_id"))
-    pairs = entries.unionByName(master_subs.select("email_key", "list_id")).distinct()
+    pairs = _memberships(docs, master_list_id).select("list_id", "email_key").distinct()
     return pairs.groupBy("list_id").agg(F.count(F.lit(1)).alias("members"))
 
 
@@ -308,11 +316,7 @@ def list_growth(docs: DataFrame, master_list_id: str | None) -> DataFrame:
     by list, so a list holding every buyer is never gathered in one task; the running
     size is a window over one list's months.
     """
-    entries = docs.select("email_key", "subscription_date", F.explode("list_details.list_id").alias("list_id"))
-    if master_list_id is not None:
-        entries = entries.unionByName(
-            docs.select("email_key", "subscription_date", F.lit(master_list_id).cast("string").alias("list_id"))
-        )
+    entries = _memberships(docs, master_list_id, "subscription_date")
     first = entries.groupBy("list_id", "email_key").agg(F.min("subscription_date").alias("first_date"))
     monthly = first.groupBy("list_id", utc_text(F.col("first_date"), "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("new_members")
