@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audiencekit import schemas
 from audiencekit.sources import paths
@@ -29,9 +30,31 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         schema = schemas.STORE_TABLES.get(name) or schemas.SIDE_TABLES[name]
+        if self.fmt == "jdbc":
+            return self._jdbc_table(name, schema)
         path = self.table_path(name)
         return self.spark.read.schema(schema).options(**self.options).format(self.fmt).load(path)
 
+    def _jdbc_table(self, name: str, schema) -> DataFrame:
+        """A table of the shop's database itself: `source` is the JDBC URL and the table
+        is `<prefix><name>`. Reads are split into parallel ranges of the table's first
+        (id) column when `numPartitions` is given with its bounds; the declared types are
+        applied by casting, so the frame is the same as from a file export."""
+        reader = self.spark.read.format("jdbc").option("url", self.source).option("dbtable", f"{self.prefix}{name}")
+        options = dict(self.options)
+        if "numPartitions" in options and "partitionColumn" not in options:
+            options["partitionColumn"] = schema.fields[0].name
+        raw = reader.options(**options).load()
+        columns = {c.lower(): c for c in raw.columns}
+        return raw.select(
+            *[
+                (F.col(columns[f.name.lower()]) if f.name.lower() in columns else F.lit(None))
+                .cast(f.dataType)
+                .alias(f.name)
+                for f in schema.fields
+            ]
+        )
+
     def table_path(self, name: str) -> str:
         """`<source>/<prefix><name>`, or the same with a `.parquet` suffix if that exists."""
         path = self.source.rstrip("/") + f"/{self.prefix}{name}"
@@ -89,5 +112,8 @@ class Store:
 
 
 def scan_store(spark: SparkSession, source: str, prefix: str = "", fmt: str = "parquet", **options: str) -> Store:
-    """Open the store export under `source` whose table names carry `prefix`."""
+    """Open the store under `source` whose table names carry `prefix`: a folder of table
+    exports (parquet by default, any file format Spark reads), or with `fmt="jdbc"` the
+    shop's database at the JDBC URL `source` (options such as `user`, `password`,
+    `numPartitions`, `lowerBound`, `upperBound` are passed to the reader)."""
     return Store(spark, source, prefix, fmt, dict(options))
