@@ -142,3 +142,19 @@ def test_catalog_stream_acknowledges_and_resumes(spark, tmp_path):
     again = catalog_sync.run_catalog_sync(spark, folder, out_dir=out)
     assert again.count() == first.count()
     assert scan_store(spark, folder).catalog_events.count() == 4
+
+
+def test_stream_sync_over_several_batches_equals_batch_sync(spark, tmp_path):
+    folder = golden.build(spark, str(tmp_path / "store"))
+    feed_dir = os.path.join(folder, "status_events.parquet")
+    # Delivered in arrival order over three micro-batches, one copy repeated.
+    parts = [EVENTS[:3], EVENTS[3:5] + [EVENTS[0]], EVENTS[5:]]
+    for rows in parts:
+        spark.createDataFrame(rows, schemas.STATUS_EVENTS).coalesce(1).write.mode("append").parquet(feed_dir)
+    streamed = order_sync.run_order_sync(spark, folder, str(tmp_path / "out"), max_files_per_trigger=1)
+    assert streamed.select("batch").distinct().count() == 3
+    ctx = StoreContext.open(spark, folder)
+    log = ctx.store.status_events
+    batch = order_sync.order_sync_actions(log, log, ctx)
+    cols = order_sync.ACTION_COLUMNS
+    assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
