@@ -2,11 +2,12 @@
 
 The package is a set of DataFrame-in, DataFrame-out functions over the store's tables
 (``sources``), the expressions they share (``functions``), the batch operators
-(``operators``), end-to-end jobs over a store folder (``plans``) and Structured Streaming
-jobs over the event feeds (``streaming``).
+(``operators``), outbound messages and their delivery (``sinks``), end-to-end jobs over a
+store folder (``plans``) and Structured Streaming jobs over the event feeds
+(``streaming``).
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming"]
 
 import sys as _sys
 
