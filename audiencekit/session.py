@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from audiencekit.sources.paths import file_system
+
 # Settings every job assumes: UTC timestamps, adaptive execution with skew-join
 # splitting (one buyer address or one gift-card product can hold a large share of
 # all rows), and Arrow for the few pandas UDFs.
@@ -36,14 +39,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return builder.getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors can write to (`spark.checkpoint.dir`).
+
+    On a cluster it must be set. A local session without one gets a temporary folder, which
+    the setting then names.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="audiencekit-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
+
+
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job output: the checkpoint folder, else the warehouse folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "audiencekit")
+    """Shared folder for job output."""
+    return os.path.join(shared_folder(spark), "audiencekit")
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, *parts: str) -> str:
@@ -62,15 +75,13 @@ def job_folder(spark: SparkSession, job: str, source: str, out_dir: str | None =
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once for a job that reads it several times.
 
-    With a checkpoint folder named by the session (`spark.checkpoint.dir`), the frame is
-    written there as a parquet table and read back: one computation, a cut lineage, and
-    a copy that survives the loss of executors. Without one, it is persisted in memory
-    and on disk.
+    The frame is written to the shared folder as a parquet table and read back: one
+    computation, a cut lineage, and a copy that survives the loss of executors. The table is
+    removed when the session's process ends.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = os.path.join(folder, "audiencekit-frames", uuid.uuid4().hex)
+    path = os.path.join(shared_folder(spark), "audiencekit-frames", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    files, table = file_system(spark, path)
+    files.deleteOnExit(table)
+    return spark.read.schema(df.schema).parquet(path)

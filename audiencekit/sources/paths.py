@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _status(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds `path`, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -15,13 +16,13 @@ def _status(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists."""
-    fs, hpath = _status(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a file (not a folder)."""
-    fs, hpath = _status(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
