@@ -1,21 +1,26 @@
 """Exact n-gram Jaccard join: groups of texts whose sets of word n-grams are nearly equal.
 
 1. Texts with equal sets become one class, so copies cost nothing further.
-2. All n-grams have one global order, rarest first. Two sets that are similar enough share
-   one of the first few n-grams of each (a set's prefix); classes that share such an
-   n-gram meet in the cell of the smallest class that has it.
-3. A cell stores its sets in a prefix tree. One walk over the tree compares every set with
+2. All n-grams have one global order: those that stand out as frequent in the whole table
+   come last, and among the others long ones come first, since few texts share them by
+   chance. Two sets that are similar enough share one of the first few n-grams of each (a
+   set's prefix); classes that share such an n-gram meet in the cell of the smallest class
+   that has it.
+3. Texts that only share a passage meet as well. Each set has a short bit string, which gives
+   a lower bound for the number of n-grams that two sets do not share; sets without a
+   possible partner leave the cell before any n-grams are sent there.
+4. A cell stores its sets in a prefix tree. One walk over the tree compares every set with
    all others: sets below a node share the overlap counted down to it, and a subtree is
    left as soon as the n-grams that remain cannot reach the threshold.
-4. The links found are joined into components.
+5. The links found are joined into components.
 
-A cell with many n-grams is cut into shards that meet pair by pair in separate tasks. The
-n-grams are 64-bit hashes.
+A cell with many n-grams is cut into shards that meet pair by pair in separate tasks. An
+n-gram is a 64-bit number: its length, inverted, then a hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +29,19 @@ from pyspark.sql import functions as F
 
 from audiencekit.llm.components import connected_components
 from audiencekit.llm.tally import bucket_of, tally
-from audiencekit.llm.words import WordHasher, blocks, chain, lower_ascii, white_space, windows
+from audiencekit.llm.words import WordHasher, blocks, chain, lower_ascii, mix, white_space, windows
 from audiencekit.session import materialize
 
 # N-grams of one shard; a cell with more than two shards' worth is split.
 SHARD_NGRAMS = 250_000
 # Elements of the largest membership table a task builds.
 TABLE_CELLS = 1 << 24
+# Bits of an n-gram's number that hold its hash.
+HASH_BITS = 57
 
 
 class NgramSets:
-    """The set of word n-grams of each text of an Arrow column.
+    """The set of word n-grams of each text of an Arrow column, in order.
 
     A text with fewer words than `width` has its whole sequence of words as one n-gram; a
     text without words, or a null, has an empty set."""
@@ -45,45 +52,102 @@ class NgramSets:
 
     def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
         for first, last, data, bounds in blocks(column):
-            hashes, starts = self.hash_words(data, bounds)
+            hashes, starts, lengths = self.hash_words.with_lengths(data, bounds)
             grams, begins = windows(hashes, starts, self.width)
+            if len(grams):
+                through = np.concatenate(([0], np.cumsum(lengths)))
+                sums = through[self.width:] - through[:-self.width]
+                first_words = np.repeat(starts[:-1] - begins[:-1], np.diff(begins)) + np.arange(len(grams))
+                grams = _numbered(grams, sums[first_words])
             for i in range(last - first):
                 words = hashes[starts[i]:starts[i + 1]]
                 if 0 < len(words) < self.width:
-                    yield chain(np.array([len(words)], np.uint64), *(words[j:j + 1] for j in range(len(words))))
+                    gram = chain(np.array([len(words)], np.uint64), *(words[j:j + 1] for j in range(len(words))))
+                    yield _numbered(gram, lengths[starts[i]:starts[i + 1]].sum(keepdims=True))
                 else:
                     yield np.unique(grams[begins[i]:begins[i + 1]])
 
 
+def _numbered(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """N-grams as numbers that sort from long to short."""
+    longest = (1 << (64 - HASH_BITS)) - 1
+    shortness = (longest - np.minimum(lengths, longest)).astype(np.uint64)
+    return (shortness << np.uint64(HASH_BITS)) | (hashes >> np.uint64(64 - HASH_BITS))
+
+
+def frequency_levels(counts: np.ndarray) -> np.ndarray:
+    """0 for buckets about as full as others, and one more for each doubling above."""
+    usual = 2 * counts.mean() + 8
+    return np.log2(np.maximum(counts / usual, 1)).astype(np.uint8)
+
+
 def needed_overlap(size: int | np.ndarray, other: int | np.ndarray, percent: int) -> int | np.ndarray:
     """Smallest intersection with which two sets of these sizes reach the threshold."""
     return -(-percent * (size + other) // (100 + percent))
 
 
+def parity(grams: np.ndarray) -> bytes:
+    """Bits that say whether an odd number of n-grams fell on each; two to four bits an n-gram.
+
+    Two sets differ in at least as many n-grams as their strings differ in bits. A string
+    becomes that of half the length when its halves are combined with exclusive or."""
+    bits = 1 << max(6, int(2 * len(grams) - 1).bit_length())
+    odd = np.bincount((mix(grams) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def with_possible_partner(sizes: np.ndarray, strings: list[bytes], percent: int) -> np.ndarray:
+    """Which sets of a cell may be similar to another, by size and parity."""
+    found = np.zeros(len(sizes), dtype=bool)
+    lengths = np.array([len(x) for x in strings])
+    rows_of = {length: np.flatnonzero(lengths == length) for length in set(lengths.tolist())}
+    tables = {
+        length: np.frombuffer(b"".join(strings[i] for i in rows), np.uint64).reshape(len(rows), -1) for length, rows in rows_of.items()
+    }
+    for length, rows in rows_of.items():
+        # Similar sets have strings of the same length, or one of twice the other.
+        others, table = rows, tables[length]
+        if 2 * length in tables:
+            longer = tables[2 * length]
+            others = np.concatenate((rows, rows_of[2 * length]))
+            table = np.concatenate((table, longer[:, :length // 8] ^ longer[:, length // 8:]))
+        for i, row in enumerate(rows[:len(others) - 1]):
+            rest = others[i + 1:]
+            total = sizes[row] + sizes[rest]
+            allowed = total - 2 * needed_overlap(sizes[row], sizes[rest], percent)
+            close = np.bitwise_count(table[i] ^ table[i + 1:]).sum(axis=1, dtype=np.int64) <= allowed
+            if close.any():
+                found[row] = True
+                found[rest[close]] = True
+    return found
+
+
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(x) for x in parts]))).astype(np.int32)
     flat = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def _prefixes(texts: DataFrame, width: int, percent: int, counts) -> DataFrame:
-    """(id, n, set_a, set_b, prefix) of each text: size and 128-bit key of its set, and its prefix."""
+def _prefixes(texts: DataFrame, width: int, percent: int, levels) -> DataFrame:
+    """(id, n, set_a, set_b, prefix, parity) of each text: size and 128-bit key of its set, and more about it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, seen = NgramSets(width), counts.value
+        sets, level = NgramSets(width), levels.value
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, prefixes, strings = [], [], [], []
             for grams in sets(batch["text"]):
                 n = len(grams)
                 sizes.append(n)
                 keys.append((np.bitwise_xor.reduce(grams), chain(grams).sum()) if n else (0, 0))
-                order = (seen[bucket_of(grams)].astype(np.uint64) << np.uint64(32)) | (grams >> np.uint64(32))
-                prefixes.append(grams[np.argsort(order, kind="stable")[:n - -(-percent * n // 100) + 1 if n else 0]])
+                strings.append(parity(grams))
+                order = np.argsort(level[bucket_of(grams)], kind="stable")
+                prefixes.append(grams[order[:n - -(-percent * n // 100) + 1 if n else 0]])
             keys = np.array(keys, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             columns = [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]), _lists(prefixes)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set_a", "set_b", "prefix"])
+            columns.append(pa.array(strings, pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set_a", "set_b", "prefix", "parity"])
 
-    return texts.mapInArrow(describe, "id long, n long, set_a long, set_b long, prefix array<long>")
+    return texts.mapInArrow(describe, "id long, n long, set_a long, set_b long, prefix array<long>, parity binary")
 
 
 def _sets(texts: DataFrame, width: int, wanted) -> DataFrame:
@@ -93,7 +157,7 @@ def _sets(texts: DataFrame, width: int, wanted) -> DataFrame:
         sets, buckets = NgramSets(width), wanted.value
         for batch in batches:
             ids = batch["id"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            keep = pa.array(buckets[bucket_of(_scattered(ids))] > 0)
+            keep = pa.array(buckets[bucket_of(ids)] > 0)
             batch = batch.filter(keep)
             if batch.num_rows:
                 yield pa.RecordBatch.from_arrays([batch["id"], _lists(list(sets(batch["text"])))], ["id", "grams"])
@@ -101,18 +165,9 @@ def _sets(texts: DataFrame, width: int, wanted) -> DataFrame:
     return texts.mapInArrow(read, "id long, grams array<long>")
 
 
-def _scattered(ids: np.ndarray) -> np.ndarray:
-    return chain(ids.view(np.uint64))
-
-
-def _column(name: str, scatter: bool = False):
-    """For `tally`: the 64-bit values of one column."""
-
-    def values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        found = batch[name].to_numpy(zero_copy_only=False).astype(np.int64)
-        yield _scattered(found) if scatter else found
-
-    return values
+def _column(name: str) -> Callable[[pa.RecordBatch], Iterator[np.ndarray]]:
+    """For `tally`: the values of one column."""
+    return lambda batch: iter([batch[name].to_numpy(zero_copy_only=False).astype(np.int64)])
 
 
 def _possible(df: DataFrame, column: str, buckets) -> DataFrame:
@@ -203,29 +258,55 @@ def linked_in_cell(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
     return [(min(g), i) for g in groups.values() if len(g) > 1 for i in set(g) if i != min(g)]
 
 
+def _by_cell(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, int, list[int], list]]:
+    """Leader, cell, ids and values of each cell, whose rows follow each other."""
+    key, ids, values = None, [], []
+    for batch in batches:
+        found = batch[column]
+        if pa.types.is_list(found.type):
+            flat, bounds = found.values.to_numpy(), found.offsets.to_numpy()
+            found = [flat[a:b].copy() for a, b in zip(bounds[:-1], bounds[1:])]
+        else:
+            found = found.to_pylist()
+        for *row, i, value in zip(*(batch[name].to_pylist() for name in ("leader", "cell", "id")), found):
+            if row != key:
+                if key:
+                    yield *key, ids, values
+                key, ids, values = row, [], []
+            ids.append(i)
+            values.append(value)
+    if key:
+        yield *key, ids, values
+
+
+def _together(cells: DataFrame) -> DataFrame:
+    return cells.repartition("leader", "cell").sortWithinPartitions("leader", "cell")
+
+
+def _partnered(cells: DataFrame, percent: int) -> DataFrame:
+    """The (leader, cell, id) of `cells` (with n and parity) that may have a partner in their cell."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for leader, cell, ids, values in _by_cell(batches, "about"):
+            sizes = np.array([value["n"] for value in values])
+            kept = np.array(ids)[with_possible_partner(sizes, [value["parity"] for value in values], percent)]
+            if len(kept):
+                columns = [np.full(len(kept), leader), np.full(len(kept), cell), kept]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["leader", "cell", "id"])
+
+    about = F.struct("n", "parity").alias("about")
+    return _together(cells.select("leader", "cell", "id", about)).mapInArrow(keep, "leader long, cell long, id long")
+
+
 def _linked(cells: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) found in cells; all rows of a (leader, cell) are adjacent in one partition."""
+    """Links (a, b) found in `cells` (leader, cell, id, grams)."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets = None, [], []
-
-        def found() -> Iterator[pa.RecordBatch]:
-            pairs = linked_in_cell(np.array(ids), sets, percent) if len(ids) > 1 else []
-            if pairs:
+        for _, _, ids, sets in _by_cell(batches, "grams"):
+            if pairs := linked_in_cell(np.array(ids), sets, percent):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["a", "b"])
 
-        for batch in batches:
-            grams = batch["grams"]
-            flat, bounds = grams.values.to_numpy(), grams.offsets.to_numpy()
-            for i, row in enumerate(zip(batch["leader"].to_pylist(), batch["cell"].to_pylist(), batch["id"].to_pylist())):
-                if row[:2] != key:
-                    yield from found()
-                    key, ids, sets = row[:2], [], []
-                ids.append(row[2])
-                sets.append(flat[bounds[i]:bounds[i + 1]].copy())
-        yield from found()
-
-    return cells.mapInArrow(links, "a long, b long")
+    return _together(cells).mapInArrow(links, "a long, b long")
 
 
 def _in_cells(members: DataFrame) -> DataFrame:
@@ -261,8 +342,9 @@ def similar_texts(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sets = NgramSets(width)
-    counts = spark.sparkContext.broadcast(tally(texts.select("text"), lambda batch: _joined(sets(batch["text"]))))
-    described = materialize(_prefixes(texts, width, percent, counts))
+    counts = tally(texts.select("text"), lambda batch: _joined(sets(batch["text"])))
+    levels = spark.sparkContext.broadcast(frequency_levels(counts))
+    described = materialize(_prefixes(texts, width, percent, levels))
 
     filled = described.where("n > 0 and id is not null")
     classes = materialize(filled.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("first_id")))
@@ -273,9 +355,10 @@ def similar_texts(
     )
     shared = spark.sparkContext.broadcast(tally(leaders.select("gram"), _column("gram")))
     members = materialize(_possible(grams, "gram", shared).join(leaders, "gram").select("leader", "id", "n").distinct())
-    wanted = spark.sparkContext.broadcast(tally(members.select("id"), _column("id", scatter=True)))
-    cells = _in_cells(members).join(_sets(texts, width, wanted), "id")
-    cells = cells.repartition("leader", "cell").sortWithinPartitions("leader", "cell")
+    cells = _in_cells(members).join(filled.select("id", "n", "parity"), "id")
+    cells = materialize(_partnered(cells, percent).distinct())
+    wanted = spark.sparkContext.broadcast(tally(cells.select("id"), _column("id")))
+    cells = cells.join(_sets(texts, width, wanted), "id").select("leader", "cell", "id", "grams")
     groups = connected_components(materialize(_linked(cells, percent)))
 
     named = materialize(

@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-BUCKETS = 1 << 21
+from audiencekit.llm.words import mix
+
+BUCKETS = 1 << 20
 SLICES = 32
 
 
 def bucket_of(values: np.ndarray) -> np.ndarray:
     """The bucket of each 64-bit value."""
-    return (values.view(np.uint64) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
+    return (mix(values.view(np.uint64)) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
 def _rows(counts: np.ndarray, slices: list[int]) -> Iterator[pa.RecordBatch]:

@@ -96,9 +96,13 @@ class WordHasher:
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every word in order, and for each text the index of its first word (with the end)."""
+        return self.with_lengths(data, bounds)[:2]
+
+    def with_lengths(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same, and the bytes in each word."""
         size = len(data)
         if not size:
-            return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+            return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), np.zeros(0, np.int64)
         self._grow(size)
         inside = ~self.separators[data]
         begins, ends = inside.copy(), inside.copy()
@@ -113,7 +117,7 @@ class WordHasher:
         sums[0] = 0
         np.cumsum(self.values[data] * self.powers[:size], out=sums[1:])
         hashes = mix((sums[ends + 1] - sums[begins]) * self.inverses[begins])
-        return hashes, np.searchsorted(begins, bounds)
+        return hashes, np.searchsorted(begins, bounds), ends + 1 - begins
 
 
 def windows(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
