@@ -8,6 +8,7 @@ them, not by what sets them apart from all others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -87,20 +88,20 @@ def _scaled(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
-def train_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, turns: int = 300) -> tuple[np.ndarray, float]:
+def train_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, turns: int = 100) -> tuple[np.ndarray, float]:
     """Weights and offset of a linear support vector machine with squared hinge loss.
 
     Both classes weigh the same, however many texts each has."""
-    y = np.where(positive, 1.0, -1.0)
-    weight = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
+    y = np.where(positive, 1.0, -1.0).astype(x.dtype)
+    weight = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(x.dtype)
     centre = x.mean(axis=0)
     scale = 1 / np.sqrt(((x - centre) ** 2).sum(axis=1).mean() + 1e-12)
     z = (x - centre) * scale
-    w, b, ahead, ahead_b, momentum = np.zeros(x.shape[1]), 0.0, np.zeros(x.shape[1]), 0.0, 1.0
+    w, b, ahead, ahead_b, momentum = np.zeros(x.shape[1], x.dtype), 0.0, np.zeros(x.shape[1], x.dtype), 0.0, 1.0
     for _ in range(turns):
         gap = np.maximum(0, 1 - y * (z @ ahead + ahead_b)) * weight * y
         new, new_b = ahead - 0.25 * (penalty * ahead - 2 * (gap @ z)), ahead_b + 0.5 * gap.sum()
-        following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
+        following = (1 + math.sqrt(1 + 4 * momentum**2)) / 2
         ahead, ahead_b = new + (momentum - 1) / following * (new - w), new_b + (momentum - 1) / following * (new_b - b)
         w, b, momentum = new, new_b, following
     return w * scale, float(b - (w * scale) @ centre)
