@@ -111,7 +111,7 @@ def _top_level(text: str | None) -> list[tuple[object, object]] | None:
         return None
     try:
         pairs, pos = _array(data, 2)
-    except _Bad:
+    except (_Bad, RecursionError):
         return None
     return pairs if pos == len(data) else None
 
@@ -168,7 +168,7 @@ def registry_fields(value: Column) -> Column:
     body = F.regexp_replace(value, TEXT_JOINED_SUFFIX + "$", "")
     return (
         F.when(value.isNull() | (value == ""), empty)
-        .when(value.startswith("a:"), F.coalesce(php_array_values(value), empty))
+        .when(value.rlike(r"^a:\d+:\{"), F.coalesce(php_array_values(value), empty))
         .when(value.endswith(TEXT_JOINED_SUFFIX), F.split(body, TEXT_JOINED_SEPARATOR))
         .otherwise(empty)
     )

@@ -250,7 +250,7 @@ def category_lists(store: Store, login_links: bool = False) -> DataFrame:
           SELECT e.id, array_append(w.names, e.name)
           FROM walk w JOIN {{edges}} e ON e.parent_id = w.id
         )
-        SELECT id, names FROM walk
+        SELECT id, names FROM walk LIMIT ALL
         """,
         edges=edges,
     )
@@ -278,7 +278,7 @@ def category_descendants(store: Store, roots: DataFrame | None = None) -> DataFr
           FROM walk w JOIN {{edges}} e ON e.parent_id = w.category_id
           WHERE NOT array_contains(w.seen, e.id)
         )
-        SELECT root_id, category_id, depth FROM walk
+        SELECT root_id, category_id, depth FROM walk LIMIT ALL
         """,
         edges=edges,
         starts=starts,

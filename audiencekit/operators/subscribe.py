@@ -323,3 +323,29 @@ def list_growth(docs: DataFrame, master_list_id: str | None) -> DataFrame:
     )
     so_far = Window.partitionBy("list_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.select("list_id", "month", "new_members", F.sum("new_members").over(so_far).alias("members"))
+
+
+MEMBER_SCHEMA = (
+    "list_id string, email_key string, email string, fname string, lname string, order_date timestamp, "
+    "fields map<string,string>, orders bigint"
+)
+
+
+def list_members(docs: DataFrame) -> DataFrame:
+    """One row per list and address of exported documents (with `main_list_id`), with the
+    values of the latest order by (subscription_date, order_id); `orders` counts them all.
+
+    An order's entries count in their order, the main list last. The last entry wins if an
+    order names a list twice.
+    """
+    main = F.struct(F.col("main_list_id").alias("list_id"), F.create_map().cast("map<string,string>").alias("fields"))
+    entries = F.filter(F.concat("list_details", F.array(main)), lambda entry: entry["list_id"].isNotNull())
+    rows = docs.select("order_id", "email_key", "email", "fname", "lname", "subscription_date", F.posexplode(entries).alias("place", "entry"))
+    latest = F.struct("subscription_date", "order_id", "place")
+    values = F.struct("email", "fname", "lname", F.col("subscription_date").alias("order_date"), F.col("entry.fields").alias("fields"))
+    # One row per order first: it is then counted once, however often it names the list.
+    per_order = rows.groupBy(F.col("entry.list_id").alias("list_id"), "email_key", "order_id").agg(
+        F.max(latest).alias("latest"), F.max_by(values, latest).alias("values")
+    )
+    members = per_order.groupBy("list_id", "email_key").agg(F.max_by("values", "latest").alias("values"), F.count("*").alias("orders"))
+    return members.select("list_id", "email_key", "values.*", "orders")

@@ -69,11 +69,12 @@ def backfill_rows(ctx: StoreContext) -> DataFrame:
 
 def order_backfill_export(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Subscribe every past buyer in pages: one `bulk_subscribe` message per non-empty page,
-    pages already written by an earlier run skipped, created list ids recorded."""
+    orders sent by an earlier run left out, created list ids recorded."""
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "order_backfill_export", store_dir, out_dir)
     rows = materialize(backfill_rows(ctx))
-    box.append_new_batches(box.export_subscriptions(rows, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
+    outbox = os.path.join(folder, "outbox")
+    box.append_messages(box.export_subscriptions(box.not_yet_sent(rows, outbox), ctx.main_list_id, ctx.brand_id), outbox)
     acks = rep.ingest_acks(ctx.store.service_replies)
     _write_registry(reg.registry_upsert(ctx.registry, ctx.lists, acks, ctx.brand_id), folder)
     return rows
@@ -154,9 +155,12 @@ def catalog_changes(ctx: StoreContext, events: DataFrame) -> DataFrame:
     return products.unionByName(categories).select(*chg.CHANGE_COLUMNS)
 
 
-def catalog_change_sync(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All catalog edits as one batch: write create and update messages, then apply to the
-    registry only what successful replies acknowledge."""
+def catalog_change_sync(
+    spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None
+) -> DataFrame:
+    """All catalog edits as one batch: write create and update messages, deliver them, then
+    apply to the registry only what replies to these messages acknowledge. Without a
+    `service` to call, replies recorded for the same messages count."""
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "catalog_change_sync", store_dir, out_dir)
     found = materialize(catalog_changes(ctx, ctx.store.catalog_events))
@@ -165,25 +169,39 @@ def catalog_change_sync(spark: SparkSession, store_dir: str, out_dir: str | None
         box.export_list_updates(found, ctx.brand_id)
     )
     box.write_outbox(messages, os.path.join(folder, "outbox"))
-    acks = rep.ingest_acks(ctx.store.service_replies)
-    _write_registry(apply_acknowledged_changes(ctx.registry, found, acks, ctx.brand_id), folder)
+    messages = spark.read.parquet(os.path.join(folder, "outbox"))
+    replies = box.deliver_outbox(messages, service or box.RecordedService(ctx.store.service_replies))
+    acks = materialize(rep.ingest_acks(replies))
+    confirmed = acknowledged_changes(found, messages, replies, acks, ctx.brand_id)
+    _write_registry(apply_acknowledged_changes(ctx.registry, confirmed, acks, ctx.brand_id), folder)
     return found
 
 
-def apply_acknowledged_changes(registry: DataFrame, found: DataFrame, acks: DataFrame, brand_id: str) -> DataFrame:
-    """The registry after the changes that replies acknowledge: updated definitions for
-    acknowledged updates, new rows for acknowledged creates."""
-    acked = acks.filter(F.col("brand_id") == F.lit(brand_id)).select("kind", "entity_id").distinct()
-    confirmed = found.join(acked, ["kind", "entity_id"], "left_semi")
-    updated = reg.registry_update(
-        registry, confirmed.filter(F.col("change") == chg.UPDATE).select("kind", "entity_id", "list_name", "custom_fields"),
-        brand_id,
-    )
-    return reg.registry_insert_missing(
-        updated, confirmed.select("kind", "entity_id", "list_name", "custom_fields"), acks, brand_id
+def acknowledged_changes(found: DataFrame, messages: DataFrame, replies: DataFrame, acks: DataFrame, brand_id: str) -> DataFrame:
+    """The changes that replies confirm: a create when it was given a list id, an update when
+    the message it was in succeeded."""
+    created = acks.filter(F.col("brand_id") == F.lit(brand_id)).select("kind", "entity_id").distinct()
+    accepted = rep.parsed_replies(replies).where(F.col("ack") == rep.SUCCESS).select("message_id")
+    details = F.from_json("body", "list_details map<string,string>")["list_details"]
+    updated = messages.where(F.col("action") == "update_list").join(accepted, "message_id", "left_semi")
+    updated = updated.select(F.explode(F.map_keys(details)).alias("entry_key")).distinct()
+    key = F.when(F.col("kind") == "category", F.col("list_id")).otherwise(box.entity_key(F.col("kind"), F.col("entity_id")))
+    updates = found.where(F.col("change") == chg.UPDATE).withColumn("entry_key", key)
+    return (
+        found.where(F.col("change") == chg.CREATE).join(created, ["kind", "entity_id"], "left_semi").select(*chg.CHANGE_COLUMNS)
+        .unionByName(updates.join(updated, "entry_key", "left_semi").select(*chg.CHANGE_COLUMNS))
     )
 
 
+def apply_acknowledged_changes(registry: DataFrame, confirmed: DataFrame, acks: DataFrame, brand_id: str) -> DataFrame:
+    """The registry after confirmed changes: updated lists keep their ids and get their new
+    definitions; created ones are added with the ids that the replies assign."""
+    definition = ["kind", "entity_id", "list_name", "custom_fields"]
+    updated = reg.registry_update(registry, confirmed.filter(F.col("change") == chg.UPDATE).select(*definition), brand_id)
+    created = confirmed.filter(F.col("change") == chg.CREATE).select(*definition)
+    return reg.registry_insert_missing(updated, created, acks, brand_id)
+
+
 def export_list_updates(spark: SparkSession, store_dir: str) -> DataFrame:
     """`update_list` entries for changed product and category lists."""
     ctx = StoreContext.open(spark, store_dir)
@@ -207,26 +225,50 @@ def refund_export(spark: SparkSession, store_dir: str, out_dir: str | None = Non
 def export_unsubscriptions(spark: SparkSession, store_dir: str) -> DataFrame:
     """One `bulk_unsubscribe` message per unsubscription."""
     ctx = StoreContext.open(spark, store_dir)
-    return box.export_unsubscriptions(ctx.unsubscriptions, ctx.brand_id)
+    messages = box.export_unsubscriptions(ctx.unsubscriptions, ctx.brand_id)
+    return messages.select(F.col("batch_id").alias("order_id"), "brand_id", "action", "body", "message_id")
 
 
 def deliver_outbox(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver the messages the service has answered through the recorded service, storing
-    one reply per message (a retried message's successful copy wins)."""
+    """Deliver the backfill's messages to the service as it answered each page, storing the
+    replies. A later run sends again what failed."""
     ctx = StoreContext.open(spark, store_dir)
     folder = job_folder(spark, "deliver_outbox", store_dir, out_dir)
-    recorded = ctx.store.service_replies
-    sent = recorded.select("message_id", "brand_id", "action", "batch_id").dropDuplicates(["message_id"]).withColumn(
-        "body", F.lit(None).cast("string")
-    )
-    replies_dir = os.path.join(folder, f"replies-{_content_tag(recorded)}")
-    return box.deliver_outbox(sent, box.RecordedService(recorded), replies_dir)
+    messages = materialize(box.export_subscriptions(backfill_rows(ctx), ctx.main_list_id, ctx.brand_id))
+    service = box.RecordedService(ctx.store.service_replies, ("brand_id", "action", "batch_id"))
+    return box.deliver_outbox(messages, service, os.path.join(folder, "replies"))
 
 
-def _content_tag(df: DataFrame) -> str:
-    """A short tag of a frame's content, so stored replies follow the input they came from."""
-    row = df.select(F.bit_xor(F.xxhash64(*df.columns)).alias("h"), F.count(F.lit(1)).alias("n")).first()
-    return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFF:08x}"
+def backfill_resend(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Send again the backfill pages that the service never accepted, and record the list ids
+    that the replies assign. Returns their orders, with whether the page `failed` or was
+    `unsent`. Pages with any good reply are left alone."""
+    ctx = StoreContext.open(spark, store_dir)
+    folder = job_folder(spark, "backfill_resend", store_dir, out_dir)
+    page = (F.col("brand_id") == ctx.brand_id) & (F.col("action") == rep.SUBSCRIBE_ACTION)
+    replies = ctx.store.service_replies.where(page)
+    accepted = rep.parsed_replies(replies).select("batch_id", F.lit(True).alias("accepted")).distinct()
+    tried = replies.select("batch_id").distinct().join(accepted, "batch_id", "left")
+    state = F.when(F.col("tried"), F.lit("failed")).otherwise(F.lit("unsent"))
+    rows = backfill_rows(ctx).join(tried.withColumn("tried", F.lit(True)), "batch_id", "left")
+    rows = materialize(rows.where("accepted is null").withColumn("state", state).drop("accepted", "tried"))
+    box.write_outbox(box.export_subscriptions(rows.drop("state"), ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
+    messages = spark.read.parquet(os.path.join(folder, "outbox"))
+    answers = box.deliver_outbox(messages, box.RecordedService(ctx.store.service_replies))
+    _write_registry(reg.registry_upsert(ctx.registry, ctx.lists, rep.ingest_acks(answers), ctx.brand_id), folder)
+    return rows.select("order_id", "batch_id", "email_key", "state")
+
+
+def subscriber_export(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The members of every list once each, with name, order date and attributes of their
+    latest subscription, written so that each list is a folder of its own."""
+    ctx = StoreContext.open(spark, store_dir)
+    folder = os.path.join(job_folder(spark, "subscriber_export", store_dir, out_dir), "members")
+    # One file or a few for each list, however many members it has.
+    members = subscribe.list_members(backfill_rows(ctx)).hint("rebalance", "list_id")
+    members.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("list_id").parquet(folder)
+    columns = ["list_id", "email_key", "email", "fname", "lname", "order_date", "fields", "orders"]
+    return spark.read.schema(subscribe.MEMBER_SCHEMA).parquet(folder).select(*columns)
 
 
 def sync_summary(spark: SparkSession, store_dir: str) -> DataFrame:

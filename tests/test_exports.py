@@ -9,8 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from audiencekit.plans import catalog, documents, exports, orders, refunds, subscriptions
+from audiencekit.plans import catalog, documents, exports, orders, refunds, registry, subscriptions
 from audiencekit.session import job_folder
+from audiencekit.sinks import outbox as box
 from tests.conftest import data_dir, spark_rows
 
 
@@ -42,6 +43,45 @@ def test_backfill_restart_writes_no_page_twice(spark, store_dir, tmp_path):
     assert sorted(int(r.key) for r in sent.collect()) == sorted(r.order_id for r in rows.collect())
 
 
+def test_page_that_gains_orders_sends_only_those(spark, store_dir, tmp_path):
+    rows = exports.order_backfill_export(spark, store_dir, str(tmp_path / "all"))
+    outbox, first = str(tmp_path / "outbox"), rows.where("order_id % 3 > 0")
+    for docs in (first, rows):
+        box.append_messages(box.export_subscriptions(box.not_yet_sent(docs, outbox), "LM", "1"), outbox)
+    keys = F.map_keys(F.from_json(F.get_json_object("body", "$.subscriber_details"), "map<string,string>"))
+    sent = [int(r[0]) for r in spark.read.parquet(outbox).select(F.explode(keys)).collect()]
+    assert sorted(sent) == sorted(r.order_id for r in rows.collect())
+
+
+def test_catalog_changes_without_replies_leave_the_registry(spark, store_dir, tmp_path):
+    exports.catalog_change_sync(spark, store_dir, str(tmp_path))
+    folder = job_folder(spark, "catalog_change_sync", store_dir, str(tmp_path))
+    columns = ["list_id", "brand_id", "kind", "entity_id", "list_name", "custom_fields"]
+    assert spark_rows(spark.read.parquet(os.path.join(folder, "registry")), columns) == spark_rows(registry.import_registry(spark, store_dir), columns)
+
+
+def test_resend_covers_pages_without_a_good_reply(spark, store_dir, tmp_path):
+    rows = exports.backfill_resend(spark, store_dir, str(tmp_path)).collect()
+    good, tried = set(), set()
+    for r in spark.read.parquet(os.path.join(store_dir, "service_replies.parquet")).collect():
+        if r.brand_id == "1" and r.action == "bulk_subscribe":
+            tried.add(r.batch_id)
+            if r.error is None and (r.body or "").startswith("{"):
+                good.add(r.batch_id)
+    every = exports.order_backfill_export(spark, store_dir, str(tmp_path)).collect()
+    assert {(r.order_id, r.state) for r in rows} == {
+        (r.order_id, "failed" if r.batch_id in tried else "unsent") for r in every if r.batch_id not in good
+    }
+
+
+def test_subscriber_export_has_each_member_once(spark, store_dir, tmp_path):
+    members = exports.subscriber_export(spark, store_dir, str(tmp_path))
+    sizes = {r.list_id: r["count"] for r in members.groupBy("list_id").count().collect()}
+    counts = subscriptions.list_member_counts(spark, store_dir)
+    assert sizes == {r[0]: r[counts.columns.index("members")] for r in counts.collect()}
+    assert members.count() == members.select("list_id", "email_key").distinct().count()
+
+
 def test_backfill_rows_are_complete_documents_with_pages(spark, store_dir, tmp_path):
     rows = exports.order_backfill_export(spark, store_dir, str(tmp_path))
     docs = subscriptions.complete_documents(spark, store_dir)
@@ -58,7 +98,7 @@ def test_refund_export_round_trip(spark, store_dir, tmp_path):
     assert spark_rows(rows, cols) == spark_rows(unsubs, cols)
     assert rows.filter(F.col("leaves_master") != (F.col("user_order_count") == 0)).count() == 0
     folder = os.path.join(job_folder(spark, "refund_export", store_dir, str(tmp_path)), "outbox")
-    written = {r.order_id: json.loads(r.body) for r in spark.read.parquet(folder).collect()}
+    written = {r.batch_id: json.loads(r.body) for r in spark.read.parquet(folder).collect()}
     for r in unsubs.collect():
         assert written[r.order_id]["list_ids"] == list(r.list_ids)
         assert written[r.order_id]["unsubscriber_data"]["user_order_count"] == r.user_order_count
@@ -77,7 +117,9 @@ def test_sync_summary_matches_direct_computation(spark, store_dir):
         except (TypeError, ValueError):
             continue
         if isinstance(doc, dict):
-            failed[r.message_id] = (r.batch_id, doc.get("bulk_subscribe_failed_count") or 0)
+            count = doc.get("bulk_subscribe_failed_count")
+            if type(count) is int:
+                failed[r.message_id] = (r.batch_id, min(count, failed.get(r.message_id, (0, count))[1]))
     per_batch = {}
     for batch, count in failed.values():
         per_batch[batch] = per_batch.get(batch, 0) + count

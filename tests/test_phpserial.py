@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from audiencekit.functions.phpserial import array_keys, array_values
+from audiencekit.functions.phpserial import array_keys, array_values, registry_fields
 
 
 def test_top_level_keys_in_order_ignoring_nested_ones():
@@ -27,3 +27,13 @@ def test_values_in_order_skip_nested_arrays():
     assert array_values('a:3:{i:0;s:5:"fname";i:1;s:5:"lname";i:2;s:10:"order_date";}') == ["fname", "lname", "order_date"]
     assert array_values('a:2:{i:0;s:1:"a";i:1;a:0:{}}') == ["a"]
     assert array_values('a:2:{i:0;i:7;i:1;b:1;}') == ["7", "1"]
+
+
+def test_deep_nesting_does_not_parse():
+    assert array_keys("a:1:{i:0;" * 5000 + "}" * 5000) is None
+
+
+def test_joined_fields_may_begin_like_an_array(spark):
+    stored = ["a:Text%s%b:Text", 'a:1:{i:0;s:1:"x";}', "a:1:{", "", None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(stored)], "i int, stored string")
+    assert [r[1] for r in df.select("i", registry_fields(df.stored)).orderBy("i").collect()] == [["a", "b"], ["x"], [], [], []]
