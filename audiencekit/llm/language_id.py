@@ -88,7 +88,7 @@ def _scaled(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
-def train_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, turns: int = 100) -> tuple[np.ndarray, float]:
+def train_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, turns: int = 200) -> tuple[np.ndarray, float]:
     """Weights and offset of a linear support vector machine with squared hinge loss.
 
     Both classes weigh the same, however many texts each has."""
