@@ -255,9 +255,10 @@ def line_ids(store: Store) -> DataFrame:
     )
 
 
-def line_details(store: Store) -> DataFrame:
+def line_details(store: Store, wanted: DataFrame | None = None) -> DataFrame:
     """Every `line_item` line with all it needs, from one pass over the line metadata:
-    (order_item_id, order_id, item_name, product_id, variation_id, chained, fields).
+    (order_item_id, order_id, item_name, product_id, variation_id, chained, fields). With
+    `wanted` (order_id), only the lines of these orders and their metadata are used.
 
     The same rules as `order_lines`, `exclude_chained_items` and `line_attributes`: ids
     from the lowest-meta_id rows (0, '' or text meaning none), `chained` when a
@@ -268,7 +269,14 @@ def line_details(store: Store) -> DataFrame:
     terms = attribute_term_names(store).select(
         "taxonomy", F.col("slug").alias("meta_value"), F.col("name").alias("term_name")
     )
-    meta = store.order_itemmeta.withColumn(
+    lines = store.order_items.filter(F.col("order_item_type") == LINE_ITEM)
+    # Prices, quantities and other bookkeeping rows are most of the table.
+    used = F.col("meta_key").isin(PRODUCT_ID_KEY, VARIATION_ID_KEY, CHAINED_KEY) | ~F.col("meta_key").startswith("_")
+    meta = store.order_itemmeta.filter(used)
+    if wanted is not None:
+        lines = lines.join(wanted.select("order_id"), "order_id", "left_semi")
+        meta = meta.join(lines.select("order_item_id"), "order_item_id", "left_semi")
+    meta = meta.withColumn(
         "taxonomy", F.when(F.col("meta_key").startswith(ATTRIBUTE_PREFIX), F.col("meta_key"))
     ).join(terms, ["taxonomy", "meta_value"], "left")
     is_field = ~F.col("meta_key").startswith("_") & F.col("meta_value").isNotNull()
@@ -289,7 +297,6 @@ def line_details(store: Store) -> DataFrame:
         F.col("_fields"), lambda f, i: (i == 0) | (F.get(F.col("_fields"), i - 1)["key"] != f["key"])
     )
     fields = F.when(F.size("_fields") > 0, F.map_from_entries(F.transform(latest, lambda f: F.struct(f["key"], f["value"]))))
-    lines = store.order_items.filter(F.col("order_item_type") == LINE_ITEM)
     return lines.join(per_line, "order_item_id", "left").select(
         "order_item_id",
         "order_id",

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from audiencekit.functions import BASE_FIELDS
 from audiencekit.functions.exprs import utc_text
+from audiencekit.session import materialize
 from audiencekit.sources import Store
 from audiencekit.sources.registry import master_list_id
 
 BACKFILL = "backfill"
 LIVE = "live"
 
-# Order of entries inside a document: product entries, then category, then variation.
-KIND_ORDER = {"product": 0, "category": 1, "variation": 2}
 ENTRY = "struct<list_id:string,fields:map<string,string>>"
 
 
@@ -98,7 +97,10 @@ def subscription_entries(
     (kind, entity_id); backfill keeps listed entities only, live keeps all, with a null
     list id where none exists yet.
     """
-    per_product = categories.groupBy("product_id").agg(F.array_sort(F.collect_set("category_id")).alias("_cats"))
+    # Written out, so that the join below can be split where one product has many lines.
+    per_product = materialize(
+        categories.groupBy("product_id").agg(F.array_sort(F.collect_set("category_id")).alias("_cats"))
+    )
     empty = F.create_map().cast("map<string,string>")
     item = "struct<kind:string,entity_id:bigint,pos:bigint,fields:map<string,string>>"
     none = F.array().cast(f"array<{item}>")

@@ -75,7 +75,9 @@ class StoreContext:
 
     @cached_property
     def brand_registry(self) -> DataFrame:
-        return reg.registry_for_brand(self.registry, self.brand_id)
+        """Each entity's list for the brand, as a table of its own: a join with it can then be
+        split where one entity (a gift card) has a large share of the other side's rows."""
+        return materialize(reg.registry_for_brand(self.registry, self.brand_id))
 
     @cached_property
     def main_list_id(self) -> str | None:
@@ -95,11 +97,6 @@ class StoreContext:
     def unchained_lines(self) -> DataFrame:
         return self.lines.filter(~F.col("chained"))
 
-    @cached_property
-    def detailed_lines(self) -> DataFrame:
-        """Unchained lines with their attribute fields, from one pass over line metadata."""
-        return orders.line_details(self.store).filter(~F.col("chained"))
-
     @cached_property
     def bought_lines(self) -> DataFrame:
         """Unchained lines of contactable valid orders."""
@@ -119,14 +116,19 @@ class StoreContext:
     def category_subs(self, mode: str = subscribe.BACKFILL) -> DataFrame:
         return subscribe.category_subscriptions(self.bought_lines, self.categories, self.brand_registry, mode)
 
-    def entries(self, mode: str = subscribe.BACKFILL) -> DataFrame:
-        """List entries of the unchained lines of all orders, for the kinds switched on."""
+    def entries(self, mode: str = subscribe.BACKFILL, wanted: DataFrame | None = None) -> DataFrame:
+        """List entries of the unchained lines of all orders (or the `wanted` ones), for the
+        kinds switched on."""
         o = self.opts
         kinds = tuple(k for k, on in (("product", o.products), ("category", o.categories), ("variation", o.variations)) if on)
-        return subscribe.subscription_entries(self.detailed_lines, self.categories, self.brand_registry, mode, kinds)
-
-    def documents(self, mode: str = subscribe.BACKFILL) -> DataFrame:
-        return subscribe.subscription_documents(self.contactable, self.entries(mode))
+        lines = orders.line_details(self.store, wanted).filter(~F.col("chained"))
+        return subscribe.subscription_entries(lines, self.categories, self.brand_registry, mode, kinds)
+
+    def documents(self, mode: str = subscribe.BACKFILL, wanted: DataFrame | None = None) -> DataFrame:
+        chosen = self.contactable
+        if wanted is not None:
+            chosen = chosen.join(wanted.select("order_id"), "order_id", "left_semi")
+        return subscribe.subscription_documents(chosen, self.entries(mode, wanted))
 
     @cached_property
     def complete_documents(self) -> DataFrame:

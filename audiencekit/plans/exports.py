@@ -132,7 +132,7 @@ def live_documents(ctx: StoreContext, rows: DataFrame, bought: DataFrame, missin
     """Live `bulk_subscribe` documents for `rows`: entries for listed entities and the
     definitions of the lists to create, paged by order id."""
     orders = ctx.contactable.join(rows.select("order_id"), "order_id", "left_semi")
-    docs = ctx.documents(subscribe.LIVE).join(rows.select("order_id"), "order_id", "left_semi")
+    docs = ctx.documents(subscribe.LIVE, rows)
     docs = docs.withColumn("list_details", F.filter("list_details", lambda e: e["list_id"].isNotNull()))
     per_order = bought.join(missing, ["kind", "entity_id"]).groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct("kind", "entity_id", "list_name", "custom_fields"))).alias(

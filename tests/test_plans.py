@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from audiencekit.operators.orders import line_details
 from audiencekit.plans import catalog, exports, orders, refunds, subscriptions
+from audiencekit.plans.context import StoreContext
 from tests.conftest import data_dir
 
 JOBS = [
@@ -43,3 +45,14 @@ def test_metadata_scans_push_key_filters(spark):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_item_type), EqualTo(order_item_type,line_item)" in text
     assert "In(meta_key" in text
+
+
+def test_registry_is_joined_as_a_plain_table(spark):
+    # An aggregate on the join key would keep its partitions, and a hot product could not be split.
+    text = plan_text(StoreContext.open(spark, data_dir("sf0.001")).brand_registry)
+    assert "Exchange" not in text and "Aggregate" not in text
+
+
+def test_line_details_skip_bookkeeping_rows(spark):
+    text = plan_text(line_details(StoreContext.open(spark, data_dir("sf0.001")).store))
+    assert "Or(In(meta_key" in text
