@@ -36,6 +36,17 @@ LIMITS = [(r"^[0-9A-Fa-f]+$", 3.0), (r"^(?=.*[0-9])(?=.*[A-Za-z])", 4.0)]
 # Strings that stand in for a secret in examples, and runs in the order of the alphabet.
 ALLOWED = r"(?i)example|sample|dummy|placeholder|change_?me|your_|xxxx|0123456789|abcdefgh"
 MARK = "[SECRET]"
+# Matches whose places are added up together.
+BLOCK = 256
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK elements, the last one shorter or empty.
+
+    A loop that adds to an array or a text copies it at every step, so long ones go block by block."""
+    return F.flatten(F.transform(F.array(items), lambda bound: F.transform(
+        F.sequence(F.lit(0), F.size(bound), F.lit(BLOCK)), lambda before: F.slice(bound, before + 1, BLOCK)
+    )))
 
 
 def _places(text: Column, pattern: str) -> Column:
@@ -52,7 +63,12 @@ def _places(text: Column, pattern: str) -> Column:
         place = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(state["places"], F.array(place)).alias("places"))
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("places")), add, lambda state: state["places"])
+    def add_block(done: Column, block: Column) -> Column:
+        at = F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
+        return F.concat(done, F.array(F.aggregate(block, F.struct(at.alias("at"), empty.alias("places")), add)))
+
+    none = F.array().cast("array<struct<at:int,places:array<struct<start:int,end:int,match:string>>>>")
+    found = F.aggregate(_blocks(pairs), none, add_block, lambda done: F.flatten(F.transform(done, lambda block: block["places"])))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
@@ -65,23 +81,26 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
 
     With c of each character in the window, it is log2(window) - sum(c * log2(c)) / window;
     the sum is kept up to date by the counts of the two characters that change."""
-    places = F.transform(F.split(text, ""), lambda x: F.instr(F.lit(ALPHABET), x))
+    chars = F.transform(F.split(text, ""), lambda x: F.instr(F.lit(ALPHABET), x))
+    # Paired up beforehand: an expression inside the loop would be computed anew at every step.
+    gone = F.concat(F.array_repeat(F.lit(-1), window), chars)
+    moves = F.slice(F.arrays_zip(chars.alias("entering"), gone.alias("leaving")), 1, F.length(text))
     start = F.struct(
         F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(math.inf).alias("least")
     )
 
-    def move(state: Column, entering: Column, chars: Column) -> Column:
-        leaving = F.when(state["at"] >= window, F.get(chars, state["at"] - window)).otherwise(-1)
-        change = entering != leaving
+    def move(state: Column, step: Column) -> Column:
+        entering, leaving = step["entering"], step["leaving"]
         more, less = F.get(state["counts"], entering), F.coalesce(F.get(state["counts"], leaving), F.lit(0))
-        total = state["sum"] + F.when(change, _bits(more + 1) - _bits(more) + _bits(less - 1) - _bits(less)).otherwise(0.0)
+        change = _bits(more + 1) - _bits(more) + _bits(less - 1) - _bits(less)
+        total = state["sum"] + F.when(entering != leaving, change).otherwise(0.0)
         counts = F.transform(
             state["counts"], lambda count, i: count + (i == entering).cast("int") - (i == leaving).cast("int")
         )
         least = F.when(state["at"] >= window - 1, F.least(state["least"], total)).otherwise(state["least"])
         return F.struct((state["at"] + 1).alias("at"), counts.alias("counts"), total.alias("sum"), least.alias("least"))
 
-    least = F.aggregate(places, start, lambda state, x: move(state, x, places), lambda state: state["least"])
+    least = F.aggregate(moves, start, move, lambda state: state["least"])
     return F.lit(math.log2(window)) - least / window
 
 
@@ -121,14 +140,23 @@ def redact(text: Column, spans: Column) -> Column:
     """Put MARK in place of each span, one for those that overlap or touch."""
 
     def cut(state: Column, span: Column) -> Column:
-        apart = span["start"] > state["at"]
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        first = state["out"].isNull()
-        out = F.when(apart | first, F.concat(F.coalesce(state["out"], F.lit("")), F.when(apart, kept).otherwise(""), F.lit(MARK)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast("string").alias("out"))
-    done = F.aggregate(spans, start, cut, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+        after = F.greatest(state["at"], F.lit(0))
+        kept = F.substring(state["part"], after - state["base"] + 1, span["start"] - after)
+        out = F.when(span["start"] > state["at"], F.concat(state["out"], kept, F.lit(MARK))).otherwise(state["out"])
+        at = F.greatest(state["at"], span["end"])
+        return F.struct(at.alias("at"), out.alias("out"), state["part"].alias("part"), state["base"].alias("base"))
+
+    def cut_block(state: Column, block: Column) -> Column:
+        base = F.greatest(state["at"], F.lit(0))
+        end = F.greatest(state["at"], F.array_max(F.transform(block, lambda span: span["end"])))
+        part = F.substring(state["rest"], 1, end - base)
+        start = F.struct(state["at"].alias("at"), F.lit("").alias("out"), part.alias("part"), base.alias("base"))
+        out = F.concat(state["out"], F.array(F.aggregate(block, start, cut, lambda done: done["out"])))
+        rest = F.substring(state["rest"], end - base + 1, F.length(state["rest"]))
+        return F.struct(end.alias("at"), out.alias("out"), rest.alias("rest"))
+
+    start = F.struct(F.lit(-1).alias("at"), F.array().cast("array<string>").alias("out"), text.alias("rest"))
+    done = F.aggregate(_blocks(spans), start, cut_block, lambda state: F.concat(F.array_join(state["out"], ""), state["rest"]))
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 

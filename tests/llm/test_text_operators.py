@@ -108,3 +108,16 @@ def test_secrets_and_redaction(spark):
     assert clean[41].text == "[SECRET] [SECRET]"
     assert clean[45].text == rows[5][1] and clean[1].text is None
     assert re.search("hunter22", clean[40].text) is None
+
+
+def test_places_and_redaction_of_a_text_with_many_secrets(spark):
+    # Digests of made-up names; more of them than are handled in one block.
+    digests = [hashlib.md5(str(i).encode()).hexdigest() for i in range(600)]
+    lines = [f"é{i} {digest}" for i, digest in enumerate(digests)]
+    df = table(spark, [(1, "\n".join(lines)), (2, digests[0]), (3, "".join(digests[:9]) + " end")])
+    found = by_id(secret_scan.scan(df))
+    places = [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]{24,}", "\n".join(lines))]
+    assert [tuple(x) for x in found[1].secrets if x.kind == 2] == places
+    clean = by_id(secret_scan.redact_secrets(spark, df, "").select("doc_id", "text"))
+    assert clean[1].text == "\n".join(f"é{i} [SECRET]" for i in range(600))
+    assert clean[2].text == "[SECRET]" and clean[3].text == "[SECRET] end"
