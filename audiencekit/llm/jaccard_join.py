@@ -392,6 +392,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = similar_texts(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows without an id belong to no group and stay."""
+    leads = F.max(F.col("doc_id") == F.col("component_id"))
+    copies = similar_texts(docs).groupBy("doc_id").agg(leads.alias("leads")).where("not leads").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

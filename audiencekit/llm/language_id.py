@@ -9,13 +9,13 @@ them, not by what sets them apart from all others.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit.llm.words import blocks
@@ -155,30 +155,37 @@ def train(labelled: DataFrame, limit: int = TEXTS_PER_LANGUAGE) -> Model | None:
     return Model(x, langs) if len(langs) else None
 
 
-def identify(docs: DataFrame, model: Model | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per input row: the id column, `lang_pred` and `score` (0 to 1).
+def predictor(spark: SparkSession, model: Model | None) -> Callable[[Column], Column]:
+    """A function from a text column to a struct of `lang_pred` and `score` (0 to 1).
 
-    Only the text is looked at. A null text, or one without a letter, is `und` with score 0,
-    and so is every text if there is no model. Ids may be null or repeated.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    A null text, or one without a letter, is `und` with score 0, and so is every text if
+    there is no model."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                texts = rows["text"].to_pylist()
-                margins = _margins(rows["text"], known) if known else None
-                found = [
-                    known.predict(margins[i]) if known and text and LETTER.search(text) else (UNKNOWN, 0.0)
-                    for i, text in enumerate(texts)
-                ]
-                langs, scores = zip(*found)
-                yield pa.RecordBatch.from_arrays([rows["id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        known, found = shared.value, []
+        for start in range(0, len(texts), 500):
+            rows = texts.slice(start, 500)
+            margins = _margins(rows, known) if known else None
+            found += [
+                known.predict(margins[i]) if known and text and LETTER.search(text) else (UNKNOWN, 0.0)
+                for i, text in enumerate(rows.to_pylist())
+            ]
+        columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+    # So marked, it is computed once for a row, however often its result is used.
+    return predict.asNondeterministic()
 
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(run, "id long, lang_pred string, score double").withColumnRenamed("id", id_column)
+
+def identify(docs: DataFrame, model: Model | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per input row: the id column, `lang_pred` and `score`, as `predictor` gives them.
+
+    Only the text is looked at. Ids may be null or repeated; other columns are ignored.
+    """
+    found = predictor(docs.sparkSession, model)(F.col(text_column)).alias("_found")
+    return docs.select(F.col(id_column).cast("long").alias(id_column), found).select(id_column, "_found.lang_pred", "_found.score")
 
 
 def _margins(column: pa.Array, model: Model) -> np.ndarray:
@@ -205,8 +212,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any language, and name the language of those that lack one."""
-    found = identify(docs, train(docs.select("lang", "text"))).where(F.col("lang_pred") != UNKNOWN)
-    found = found.groupBy("doc_id").agg(F.max_by("lang_pred", "score").alias("lang_pred"))
-    return docs.join(found, "doc_id").select(
-        *(F.coalesce("lang", "lang_pred").alias("lang") if name == "lang" else docs[name] for name in docs.columns)
-    )
+    found = predictor(spark, train(docs.select("lang", "text")))(F.col("text"))
+    known = docs.withColumn("_found", found).where(F.col("_found.lang_pred") != UNKNOWN)
+    lang = F.coalesce("lang", "_found.lang_pred").alias("lang")
+    return known.select(*(lang if name == "lang" else F.col(name) for name in docs.columns))

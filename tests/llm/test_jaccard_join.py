@@ -47,7 +47,8 @@ def test_odd_rows_and_empty_table(spark):
     assert {row.component_id for row in rows if row.doc_id is None} == {None}
     assert similar_texts(table(spark, [])).collect() == []
     kept = keep_one_of_each_group(spark, table(spark, odd_texts()), "")
-    assert {row.doc_id for row in kept.collect()} == {1, 2, 3, 4, 5, 6, 7, 8, 9}
+    ids = [row.doc_id for row in kept.collect()]
+    assert set(ids) == {1, 2, 3, 4, 5, 6, 7, 8, 9, None} and ids.count(None) == 2
 
 
 def test_parity_keeps_every_similar_pair():

@@ -54,6 +54,16 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= row.score <= 1 for row in [*odd.values(), *found.values()])
 
 
+def test_only_texts_without_a_language_are_dropped(spark):
+    rows = [(1, "the wash", "en"), (2, "eau oique", "fr"), (3, "the wash"), (None, "eau oi"), (5, None, "en"), (6, "12 !", "fr"), (7, "", None), (3, "eau")]
+    kept = language_id.keep_known_languages(spark, table(spark, rows), "")
+    assert kept.columns == table(spark, rows).columns
+    assert Counter((row.doc_id, row.text, row.lang) for row in kept.collect()) == Counter(
+        [(1, "the wash", "en"), (2, "eau oique", "fr"), (3, "the wash", "en"), (None, "eau oi", "fr"), (3, "eau", "fr")]
+    )
+    assert language_id.keep_known_languages(spark, table(spark, []), "").collect() == []
+
+
 def test_without_labelled_texts_every_language_is_unknown(spark):
     model = language_id.train(table(spark, [(1, "text")]).select("lang", "text"))
     assert [row.lang_pred for row in language_id.identify(table(spark, [(1, "text")]), model).collect()] == ["und"]
