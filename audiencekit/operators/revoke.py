@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.functions import gmt_text
 from audiencekit.functions.frames import text_literal
+from audiencekit.session import materialize
 
 
 def with_email(orders: DataFrame, emails: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def other_valid_orders(revoking: DataFrame, valid: DataFrame) -> DataFrame:
 def remaining_order_count(revoking: DataFrame, valid: DataFrame) -> DataFrame:
     """(order_id, user_order_count): the number of valid orders of the buyer's address,
     0 if none. Counted once per address, then joined to the revoking orders."""
-    per_email = valid.groupBy("email_key").agg(F.count(F.lit(1)).alias("user_order_count"))
+    # Written out, so that the join below can be split where one address has many orders.
+    per_email = materialize(valid.groupBy("email_key").agg(F.count(F.lit(1)).alias("user_order_count")))
     return revoking.select("order_id", "email_key").join(per_email, "email_key", "left").select(
         "order_id", F.coalesce(F.col("user_order_count"), F.lit(0)).cast("bigint").alias("user_order_count")
     )
@@ -49,7 +51,8 @@ def remaining_order_count(revoking: DataFrame, valid: DataFrame) -> DataFrame:
 def revoked_items(revoking: DataFrame, valid: DataFrame, contents: DataFrame) -> DataFrame:
     """(order_id, kind, entity_id): a revoking order's contents that no valid order of the
     same address holds. Products and variations are judged separately."""
-    held = (
+    # Written out, so that the join below can be split where one address returns one item often.
+    held = materialize(
         contents.join(valid.select("order_id", "email_key"), "order_id")
         .select("email_key", "kind", "entity_id")
         .distinct()

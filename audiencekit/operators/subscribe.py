@@ -284,7 +284,8 @@ def attach_login_links(docs: DataFrame, links: DataFrame | None) -> DataFrame:
     """
     if links is None or links.isEmpty():
         return docs
-    per_email = links.groupBy("email").agg(F.min("link").alias("_link"))
+    # Written out, so that the join below can be split where one address has many orders.
+    per_email = materialize(links.groupBy("email").agg(F.min("link").alias("_link")))
     joined = docs.join(per_email, "email", "left")
     link = F.coalesce(F.col("_link"), F.lit(""))
     entries = F.transform(

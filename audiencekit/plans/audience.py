@@ -15,7 +15,6 @@ from audiencekit.session import job_folder, materialize
 from audiencekit.sinks import outbox as box
 from audiencekit.sources import registry as reg
 from audiencekit.sources import replies as rep
-from audiencekit.sources import scan_store
 from audiencekit.streaming import order_sync
 from audiencekit.streaming.catalog_sync import acknowledging_service
 
@@ -39,7 +38,7 @@ def brand_onboarding(
     accepted.
     """
     service = service or acknowledging_service()
-    opened = StoreContext(scan_store(spark, store_dir), brand_id, options or ListOptions(variations=False))
+    opened = StoreContext.open(spark, store_dir, brand_id, opts=options or ListOptions(variations=False))
     folder = job_folder(spark, "brand_onboarding", store_dir, out_dir)
     lists = opened.shared_lists
 

@@ -25,6 +25,11 @@ class ListOptions:
     categories: bool = True
     login_links: bool = False
 
+    @property
+    def kinds(self) -> tuple[str, ...]:
+        """The list kinds that are on."""
+        return tuple(k for k, on in (("product", self.products), ("category", self.categories), ("variation", self.variations)) if on)
+
 
 @dataclass
 class StoreContext:
@@ -35,8 +40,10 @@ class StoreContext:
     opts: ListOptions = field(default_factory=ListOptions)
 
     @classmethod
-    def open(cls, spark: SparkSession, store_dir: str, brand_id: str = DEFAULT_BRAND, prefix: str = "") -> "StoreContext":
-        return cls(scan_store(spark, store_dir, prefix), brand_id)
+    def open(
+        cls, spark: SparkSession, store_dir: str, brand_id: str = DEFAULT_BRAND, prefix: str = "", opts: ListOptions | None = None
+    ) -> "StoreContext":
+        return cls(scan_store(spark, store_dir, prefix), brand_id, opts or ListOptions())
 
     def with_registry(self, registry: DataFrame) -> "StoreContext":
         """The same store, brand and options over another registry snapshot (catalog
@@ -52,6 +59,10 @@ class StoreContext:
     def spark(self) -> SparkSession:
         return self.store.spark
 
+    def switched_on(self, entities: DataFrame) -> DataFrame:
+        """The rows of `entities` (with a `kind`) whose kind of list is on."""
+        return entities.where(F.col("kind").isin(*self.opts.kinds))
+
     # Catalog
     @cached_property
     def lists(self) -> DataFrame:
@@ -119,10 +130,8 @@ class StoreContext:
     def entries(self, mode: str = subscribe.BACKFILL, wanted: DataFrame | None = None) -> DataFrame:
         """List entries of the unchained lines of all orders (or the `wanted` ones), for the
         kinds switched on."""
-        o = self.opts
-        kinds = tuple(k for k, on in (("product", o.products), ("category", o.categories), ("variation", o.variations)) if on)
         lines = orders.line_details(self.store, wanted).filter(~F.col("chained"))
-        return subscribe.subscription_entries(lines, self.categories, self.brand_registry, mode, kinds)
+        return subscribe.subscription_entries(lines, self.categories, self.brand_registry, mode, self.opts.kinds)
 
     def documents(self, mode: str = subscribe.BACKFILL, wanted: DataFrame | None = None) -> DataFrame:
         chosen = self.contactable
@@ -166,7 +175,7 @@ class StoreContext:
 
     @cached_property
     def unsubscriptions(self) -> DataFrame:
-        revoked = self.revoked_items.unionByName(self.revoked_categories)
+        revoked = self.switched_on(self.revoked_items.unionByName(self.revoked_categories))
         return revoke.unsubscriptions(
             self.revoking_with_email, revoked, self.brand_registry, self.order_counts, self.main_list_id
         )

@@ -91,7 +91,7 @@ def live_rows(ctx: StoreContext, order_ids: DataFrame) -> DataFrame:
     order_id, email, email_key, list_ids, new_lists."""
     orders = ctx.contactable.join(order_ids.select("order_id").distinct(), "order_id", "left_semi")
     lines = ctx.unchained_lines.join(orders.select("order_id"), "order_id", "left_semi")
-    bought = subscribe.bought_entities(lines, ctx.categories)
+    bought = ctx.switched_on(subscribe.bought_entities(lines, ctx.categories))
     summary = subscribe.list_ids_and_new_lists(bought, ctx.brand_registry)
     empty = F.array().cast("array<string>")
     return orders.join(summary, "order_id", "left").select(
@@ -108,7 +108,7 @@ def live_order_export(spark: SparkSession, store_dir: str, out_dir: str | None =
     events = ctx.store.status_events.filter(F.col("new_status").isin(*ord_ops.VALID_STATUSES))
     rows = materialize(live_rows(ctx, events.select("order_id")))
     lines = ctx.unchained_lines.join(rows.select("order_id"), "order_id", "left_semi")
-    bought = subscribe.bought_entities(lines, ctx.categories)
+    bought = ctx.switched_on(subscribe.bought_entities(lines, ctx.categories))
     missing = materialize(subscribe.missing_lists(bought, ctx.brand_registry, ctx.shared_lists, lines))
     docs = live_documents(ctx, rows, bought, missing)
     box.write_outbox(box.export_subscriptions(docs, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))

@@ -22,6 +22,7 @@ TERM_RELATIONSHIPS = _struct(("object_id", L), ("term_taxonomy_id", L))
 ORDER_ITEMS = _struct(("order_item_id", L), ("order_id", L), ("order_item_name", S), ("order_item_type", S))
 ORDER_ITEMMETA = _struct(("meta_id", L), ("order_item_id", L), ("meta_key", S), ("meta_value", S))
 STATUS_EVENTS = _struct(("event_id", L), ("ts", TS), ("order_id", L), ("old_status", S), ("new_status", S))
+ORDER_STARTS = _struct(("order_id", L), ("status", S), ("since", TS))
 CATALOG_EVENTS = _struct(("event_id", L), ("ts", TS), ("event_type", S), ("entity_id", L))
 SAVED_LISTS = _struct(("id", L), ("list_name", S), ("list_id", S), ("brand_id", S), ("custom_attributes", S))
 MASTER_LISTS = _struct(("brand_id", S), ("list_id", S))
@@ -46,6 +47,7 @@ SIDE_TABLES = {
     "service_replies": SERVICE_REPLIES,
     "status_events": STATUS_EVENTS,
     "catalog_events": CATALOG_EVENTS,
+    "order_starts": ORDER_STARTS,
 }
 
 FIELDS = T.ArrayType(S)

@@ -110,6 +110,10 @@ class Store:
     def catalog_events(self) -> DataFrame:
         return self.table("catalog_events")
 
+    @cached_property
+    def order_starts(self) -> DataFrame:
+        return self.table("order_starts")
+
 
 def scan_store(spark: SparkSession, source: str, prefix: str = "", fmt: str = "parquet", **options: str) -> Store:
     """Open the store under `source` whose table names carry `prefix`: a folder of table

@@ -124,6 +124,7 @@ def build(spark: SparkSession, folder: str) -> str:
         "service_replies": ([], schemas.SERVICE_REPLIES),
         "status_events": ([], schemas.STATUS_EVENTS),
         "catalog_events": ([], schemas.CATALOG_EVENTS),
+        "order_starts": ([], schemas.ORDER_STARTS),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from audiencekit import schemas
-from audiencekit.plans.context import StoreContext
+from audiencekit.plans.context import ListOptions, StoreContext
 from audiencekit.streaming import order_sync
 from audiencekit.streaming import status_feed as feed
 from tests import golden
@@ -73,6 +73,19 @@ def test_intervals_follow_event_time_not_arrival(spark):
     assert rows[2] == (t(2), t(3)) and rows[3] == (t(3), None) and rows[9] == (t(0), None)
 
 
+def test_orders_count_from_their_start(spark, tmp_path):
+    folder = golden.build(spark, str(tmp_path))
+    starts = [(100, "completed", t(5)), (101, "processing", t(1)), (102, "processing", t(2))]
+    spark.createDataFrame(starts, schemas.ORDER_STARTS).write.mode("overwrite").parquet(os.path.join(folder, "order_starts.parquet"))
+    # The event of order 101 is wrong about its old status; order 104 has no known start.
+    log = spark.createDataFrame([(1, t(4), 101, "pending", "refunded"), (2, t(3), 104, "processing", "completed")], schemas.STATUS_EVENTS)
+    scope = spark.createDataFrame([(i,) for i in (100, 101, 104, 105)], "order_id long")
+    rows = order_sync.validity_intervals(log, StoreContext.open(spark, folder).store, scope).collect()
+    assert sorted((r.order_id, max(r.valid_from, t(0)), r.valid_to) for r in rows) == [
+        (100, t(5), order_sync.LATEST), (101, t(1), t(4)), (104, t(0), t(3)), (104, t(3), order_sync.LATEST),
+    ]
+
+
 @pytest.fixture(scope="module")
 def ctx(spark, tmp_path_factory):
     folder = golden.build(spark, str(tmp_path_factory.mktemp("golden")))
@@ -102,6 +115,13 @@ def test_refunds_are_judged_as_of_the_event(ctx):
     }
 
 
+def test_kinds_switched_off_get_no_actions(spark, ctx):
+    only_products = StoreContext.open(spark, ctx.store.source, opts=ListOptions(variations=False, categories=False))
+    log = ctx.store.status_events
+    every, some = (order_sync.order_sync_actions(log, log, c).collect() for c in (ctx, only_products))
+    assert sorted(r for r in map(str, some)) == sorted(str(r) for r in every if r.kind in ("product", "master"))
+
+
 def test_membership_after_the_feed(ctx):
     log = ctx.store.status_events
     members = order_sync.list_membership(order_sync.order_sync_actions(log, log, ctx))
