@@ -3,9 +3,10 @@
 Besides three patterns, every long string of letters and digits is a candidate. A window
 moves over it one character at a time; the counts of characters in the window, and from
 them its Shannon entropy, are updated by what enters and what leaves. Each class of
-characters has its own limit, since a random hexadecimal string has fewer bits in a
-character than one of all letters and digits. Strings that say they are examples are
-allowed.
+characters has its own limit, since a random string of few different characters has fewer
+bits in a character than one of all letters and digits. Long words and paths come near these
+limits too, so they hold only for windows that do not read like words. Strings that say they
+are examples are allowed.
 
 All work is done with Spark's own functions.
 """
@@ -33,6 +34,21 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
 WINDOW = 20
 # Class of a candidate's characters, and the bits a character must have in some window.
 LIMITS = [(r"^[0-9A-Fa-f]+$", 3.0), (r"^(?=.*[0-9])(?=.*[A-Za-z])", 4.0)]
+# The same for windows that do not read like words: letters of one case, these with digits,
+# letters of both cases, and all. About 99 of 100 random strings of 24 characters reach them.
+ODD_LIMITS = [
+    (r"^(?=.*[A-Za-z])([^0-9A-Z]+|[^0-9a-z]+)$", 3.3), (r"^(?=.*[A-Za-z])([^A-Z]+|[^a-z]+)$", 3.45),
+    (r"^(?=.*[A-Za-z])[^0-9]+$", 3.65), (r"[A-Za-z]", 3.7),
+]
+# Letter pairs that make up most of the words of European languages.
+COMMON_PAIRS = (
+    "ab ac ad ag ai al am an ap ar as at au ax ay be bi bl bo br ca ce ch ci ck co ct da de di do ds ea ec ed ee ef ei el em en ep "
+    "er es et ev ex fa fe fi fo fr ge gi go gr gu ha he hi ho hu ic id ie ig il im in io ir is it ke la le li ll lo lu ly ma mb me "
+    "mi mm mo mu na nd ne ng ni nn no ns nt nu ny oa ob od of og ol om on oo op or os ou ow pa pe pi pl po pp pr qu ra rd re ri ro "
+    "rs rt ru ry sc se sh si so sp ss st su ta te th ti to tr ts tt tu ty ub uc ue ug ul um un up ur us ut va ve vi vo wa we wi xi"
+)
+# Random, but names of things and not secrets.
+UUID = r"(?i)(?<![0-9a-f])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])"
 # Strings that stand in for a secret in examples, and runs in the order of the alphabet.
 ALLOWED = r"(?i)example|sample|dummy|placeholder|change_?me|your_|xxxx|0123456789|abcdefgh"
 MARK = "[SECRET]"
@@ -76,17 +92,27 @@ def _bits(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
 
-def highest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits a character, of any `window` characters of `text`.
+def _pair_sign(pair: Column) -> Column:
+    """1 for two letters that are common in words, -1 for other letters, 0 for anything else."""
+    return F.when(~pair.rlike("^[a-z]{2}$"), 0).when(F.instr(F.lit(COMMON_PAIRS), pair) > 0, 1).otherwise(-1)
+
+
+def _over_windows(text: Column, window: int, finish: Callable[[Column, Column], Column]) -> Column:
+    """`finish` of the highest Shannon entropy, in bits a character, of any `window` characters of
+    `text`, and of any that do not read like words (minus infinity without such a window).
 
     With c of each character in the window, it is log2(window) - sum(c * log2(c)) / window;
     the sum is kept up to date by the counts of the two characters that change."""
     chars = F.transform(F.split(text, ""), lambda x: F.instr(F.lit(ALPHABET), x))
+    signs = F.transform(chars, lambda _, i: _pair_sign(F.lower(F.substring(text, i + 1, F.lit(2)))))
     # Paired up beforehand: an expression inside the loop would be computed anew at every step.
     gone = F.concat(F.array_repeat(F.lit(-1), window), chars)
-    moves = F.slice(F.arrays_zip(chars.alias("entering"), gone.alias("leaving")), 1, F.length(text))
+    gone_signs = F.concat(F.array_repeat(F.lit(0), window), signs)
+    steps = F.arrays_zip(chars.alias("entering"), gone.alias("leaving"), signs.alias("sign"), gone_signs.alias("gone_sign"))
+    moves = F.slice(steps, 1, F.length(text))
     start = F.struct(
-        F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(math.inf).alias("least")
+        F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"),
+        F.lit(0).alias("words"), F.lit(math.inf).alias("least"), F.lit(math.inf).alias("least_odd"),
     )
 
     def move(state: Column, step: Column) -> Column:
@@ -97,19 +123,36 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
         counts = F.transform(
             state["counts"], lambda count, i: count + (i == entering).cast("int") - (i == leaving).cast("int")
         )
-        least = F.when(state["at"] >= window - 1, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct((state["at"] + 1).alias("at"), counts.alias("counts"), total.alias("sum"), least.alias("least"))
+        words = state["words"] + step["sign"] - step["gone_sign"]
+        full = state["at"] >= window - 1
+        least = F.when(full, F.least(state["least"], total)).otherwise(state["least"])
+        odd = F.when(full & (words <= 0), F.least(state["least_odd"], total)).otherwise(state["least_odd"])
+        return F.struct(
+            (state["at"] + 1).alias("at"), counts.alias("counts"), total.alias("sum"),
+            words.alias("words"), least.alias("least"), odd.alias("least_odd"),
+        )
 
-    least = F.aggregate(moves, start, move, lambda state: state["least"])
-    return F.lit(math.log2(window)) - least / window
+    bits = F.lit(math.log2(window))
+    return F.aggregate(moves, start, move, lambda state: finish(bits - state["least"] / window, bits - state["least_odd"] / window))
 
 
-def _is_random(match: Column) -> Column:
-    entropy = highest_entropy(match)
+def highest_entropy(text: Column, window: int = WINDOW) -> Column:
+    """The highest Shannon entropy, in bits a character, of any `window` characters of `text`."""
+    return _over_windows(text, window, lambda highest, _: highest)
+
+
+def _reaches(match: Column, entropy: Column, limits: list[tuple[str, float]]) -> Column:
     fits = F.lit(False)
-    for characters, bits in reversed(LIMITS):
+    for characters, bits in reversed(limits):
         fits = F.when(match.rlike(characters), entropy >= bits).otherwise(fits)
-    return ~match.rlike(ALLOWED) & fits
+    return fits
+
+
+def _is_random(match: Column) -> Column:
+    rest = F.regexp_replace(match, UUID, "-")
+    return ~match.rlike(ALLOWED) & _over_windows(
+        rest, WINDOW, lambda highest, odd: _reaches(match, highest, LIMITS) | _reaches(match, odd, ODD_LIMITS)
+    )
 
 
 def find_secrets(text: Column) -> Column:

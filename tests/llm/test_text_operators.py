@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -120,6 +121,29 @@ def test_secrets_and_redaction(spark):
     assert re.search("hunter22", clean[40].text) is None
 
 
+@pytest.mark.parametrize("alphabet", [
+    string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567", string.ascii_lowercase, string.ascii_uppercase,
+    string.ascii_letters, string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", "0123456789ABCDEF",
+])
+@pytest.mark.parametrize("length", [24, 32, 40])
+def test_random_strings_of_every_alphabet_are_found(spark, alphabet, length):
+    # Keys made up for this test.
+    chosen = random.Random(f"{alphabet}{length}")
+    rows = [(i, "".join(chosen.choices(alphabet, k=length))) for i in range(500)]
+    assert secret_scan.scan(table(spark, rows)).where("exists(secrets, x -> x.kind = 3)").count() >= 0.96 * len(rows)
+
+
+def test_long_words_paths_and_names_are_not_random(spark):
+    values = [
+        "Donaudampfschifffahrtsgesellschaft", "internationalization-and-localization", "src/components/navigation/header", "antidisestablishmentarianism",
+        "HttpServletRequestWrapperFactory", "how-to-bake-bread-in-10-easy-steps", "wp-content/uploads/2023/05/summer-festival", "MAXIMUM_NUMBER_OF_CONNECTIONS",
+        "anticonstitutionnellement", "electroencefalografista", "Rindfleischetikettierungsgesetz", "550e8400-e29b-41d4-a716-446655440000", "2024-01-02/2024-03-04/2024-05-06",
+        "user_preferences_notification_settings", "desproporcionadamente/extraordinariamente",
+    ]
+    found = secret_scan.scan(table(spark, list(enumerate(values)))).where("size(secrets) > 0")
+    assert [values[row.doc_id] for row in found.collect()] == []
+
+
 def test_places_and_redaction_of_a_text_with_many_secrets(spark):
     # Digests of made-up names; more of them than are handled in one block.
     digests = [hashlib.md5(str(i).encode()).hexdigest() for i in range(600)]
