@@ -31,7 +31,7 @@ AFTER = [
     '<section class="comments" id="comments"><h3>Comments</h3><div class="comment"><p>I do not agree with a word of this.</p></div>'
     '<div class="comment"><p>Well written, thank you for the story.</p></div></section><footer><p>Imprint</p></footer>',
     f'<aside class="sidebar"><h3>Most read</h3><ul>{LINKS}</ul><p>Our reporters travel far for these stories.</p></aside>'
-    '<div id="footer">Terms and privacy</div>',
+    f'<div id="footer">Terms and privacy</div><div><p>More from our reporters on the road.</p><ul>{LINKS}</ul></div>',
     '<form class="newsletter"><label>Your mail</label><p>Get our letter every week.</p><button>Sign up</button></form>'
     f'<div class="related"><h3>Related</h3><ul>{LINKS}</ul></div><div class="advert banner">Cheap flights to the sun from nine.</div>',
 ]
@@ -49,10 +49,14 @@ def _bodies() -> Iterator[str]:
     yield f"<h1>{two}</h1><h2>{five}</h2><p>{one} <a href='/x'>{three}</a> {four}</p>%s<ul><li>{five}</li><li>{six}</li></ul>"
     yield f"<h1>{six}</h1><p><b>{six}<br></p>%s<blockquote><p>{three}</p></blockquote><table><tr><td>{five}</td></tr></table>"
     yield f"<h1>{five}</h1>%s"
+    yield (
+        f"<h1>{five}</h1><h2><a href='/x'>{six}</a></h2><p>{one}</p>%s<p><a href='/y'>{four}</a> (PDF)</p><h3><a href='/z'>{five}</a></h3>"
+        f"<p><a href='/v'>{two}</a></p><ul><li><a href='/a'>{three}</a></li><li><a href='/b'>{one}</a> {six}</li></ul><ol><li><a href='/c'>{two}</a></li></ol>"
+    )
 
 
 def labelled_pages() -> Iterator[str]:
     """Every combination of parts, with the main text in an element of several kinds."""
-    frames = ["<article data-main>%s</article>", '<div class="content" data-main>%s</div>', '<main><div class="post" data-main>%s</div></main>']
+    frames = ["<article data-main>%s</article>", '<div class="content" data-main>%s</div>', '<main><div class="post" data-main>%s</div></main>', "<main data-main>%s</main>"]
     for before, after, inside, body, frame in product(BEFORE, AFTER, INSIDE, _bodies(), frames):
         yield f"<html><head><title>A page</title></head><body>{before}{frame % (body % inside)}{after}</body></html>"

@@ -42,7 +42,9 @@ FIRM = 30.0
 
 
 def describe(page: Page) -> list[tuple[str, str, str]]:
-    """What each element shows: the part it names, its kind of tag, and whether its text is mostly links."""
+    """What each element shows: the part it names, its kind of tag, and whether its text is mostly links.
+
+    Links in or around running text, such as an article's sources, are told from those elsewhere."""
     size, linked = [0] * len(page.tags), [0] * len(page.tags)
     for element, text in page.pieces:
         if element >= 0:
@@ -53,11 +55,16 @@ def describe(page: Page) -> list[tuple[str, str, str]]:
         if i:
             size[page.parents[i]] += size[i]
             linked[page.parents[i]] += linked[i]
+    running = [tag == "article" for tag in page.tags]
+    for tag, parent, chars, links in zip(page.tags, page.parents, size, linked):
+        if tag == "p" and parent > 0 and chars > 2 * links:
+            running[parent] = True
     out = []
-    for tag, hints, chars, links in zip(page.tags, page.hints, size, linked):
+    for i, (tag, hints, chars, links) in enumerate(zip(page.tags, page.hints, size, linked)):
         part = PART_TAGS.get(tag) or next((PARTS[word] for word in sorted(hints) if word in PARTS), "none")
+        running[i] = part == "none" and (running[i] or (i > 0 and running[page.parents[i]]))
         kind = tag if tag in ("article", "main", "h1") else "text" if tag in TEXT_TAGS else "other"
-        out.append((part, kind, "links" if tag != "a" and 2 * links > chars else "words"))
+        out.append((part, kind, "words" if tag == "a" or 2 * links <= chars else "sources" if running[i] else "links"))
     return out
 
 

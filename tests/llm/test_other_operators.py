@@ -74,6 +74,19 @@ def test_main_text_of_pages_with_other_markup(spark):
     assert [found[i] for i in (3, 4, 5)] == ["", "", ""] and found[None] == "x"
 
 
+def test_linked_text_of_an_article_stays_while_menus_go():
+    menu = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in ("Home", "News", "Sport"))
+    article = (
+        '<h1>Snow</h1><h2><a href="/a">Linked heading</a></h2><p>It fell all night.</p><p><a href="/r">Full report</a> (PDF)</p>'
+        '<h3><a href="/b">More</a></h3><ul><li><a href="/1">First source</a></li><li><a href="/2">Second source</a></li></ul>'
+    )
+    model = Model(labelled_pages())
+    for frame in ("<article>%s</article>", '<div class="content">%s</div>', '<main><div class="post">%s</div></main>'):
+        inner = frame % f'{article}<nav class="share"><ul>{menu}</ul></nav>'
+        page = f'<body><ul>{menu}</ul>{inner}<div><ul>{menu}</ul></div><aside><ul>{menu}</ul></aside>'
+        assert model.main_text(page) == "Snow Linked heading It fell all night. Full report (PDF) More First source Second source"
+
+
 def test_mix_meets_targets_and_passes_shortages_to_siblings(spark):
     sizes = {("en", "a"): 600, ("en", "b"): 200, ("de", "c"): 300, ("de", "d"): 20}
     rows, i = [], 0
