@@ -71,12 +71,13 @@ def _examples(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
 
     # A text's place in the order is a hash of its content, so the choice is repeatable.
     order = Window.partitionBy("lang").orderBy("place")
-    sizes = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
     place = F.xxhash64("text")
+    # Copies share a hash, so only different texts count. The share leaves room for an estimate.
+    sizes = {row["lang"]: row["size"] for row in texts.groupBy("lang").agg(F.approx_count_distinct(place).alias("size")).collect()}
     near = F.lit(False)
     for lang, size in sizes.items():
         # Twice the share needed, so that few texts are sorted.
-        near |= (F.col("lang") == lang) & (F.pmod(place, F.lit(1 << 30)) <= F.lit(int(min(1.0, 2 * limit / size) * (1 << 30))))
+        near |= (F.col("lang") == lang) & (F.pmod(place, F.lit(1 << 30)) <= F.lit(int(min(1.0, 2 * limit / max(1, size)) * (1 << 30))))
     distinct = texts.where(near).groupBy("lang", place.alias("place")).agg(F.any_value("text").alias("text"))
     chosen = distinct.withColumn("row", F.row_number().over(order)).where(F.col("row") <= limit)
     rows = chosen.select("lang", "text").mapInArrow(describe, "lang string, counts binary").collect()

@@ -65,6 +65,12 @@ def test_only_texts_without_a_language_are_dropped(spark):
     assert language_id.keep_known_languages(spark, table(spark, []), "").collect() == []
 
 
+def test_a_language_of_many_copies_is_learned(spark):
+    few = spark.range(60_000).selectExpr("'fr' AS lang", "concat('eau oique ', id % 5) AS text")
+    model = language_id.train(few.union(table(spark, [(1, "the wash", "en")]).select("lang", "text")), limit=5)
+    assert sorted(lang for members in model.families.values() for lang in members) == ["en", "fr"]
+
+
 def test_without_labelled_texts_every_language_is_unknown(spark):
     model = language_id.train(table(spark, [(1, "text")]).select("lang", "text"))
     assert [row.lang_pred for row in language_id.identify(table(spark, [(1, "text")]), model).collect()] == ["und"]
