@@ -212,8 +212,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language, and name the language of those that lack one."""
+    """Drop documents without a letter, and name the language of those that lack one.
+
+    If no document has a language, there is nothing to learn from, and it stays null."""
     found = predictor(spark, train(docs.select("lang", "text")))(F.col("text"))
-    known = docs.withColumn("_found", found).where(F.col("_found.lang_pred") != UNKNOWN)
-    lang = F.coalesce("lang", "_found.lang_pred").alias("lang")
+    known = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_found", found)
+    lang = F.coalesce("lang", F.nullif(F.col("_found.lang_pred"), F.lit(UNKNOWN))).alias("lang")
     return known.select(*(lang if name == "lang" else F.col(name) for name in docs.columns))

@@ -65,6 +65,11 @@ def test_only_texts_without_a_language_are_dropped(spark):
     assert language_id.keep_known_languages(spark, table(spark, []), "").collect() == []
 
 
+def test_without_any_language_all_texts_with_letters_stay(spark):
+    kept = language_id.keep_known_languages(spark, table(spark, [(1, "the wash"), (2, None), (3, "12 !"), (4, "eau")]), "")
+    assert sorted((row.doc_id, row.text, row.lang) for row in kept.collect()) == [(1, "the wash", None), (4, "eau", None)]
+
+
 def test_a_language_of_many_copies_is_learned(spark):
     few = spark.range(60_000).selectExpr("'fr' AS lang", "concat('eau oique ', id % 5) AS text")
     model = language_id.train(few.union(table(spark, [(1, "the wash", "en")]).select("lang", "text")), limit=5)
