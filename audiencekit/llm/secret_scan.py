@@ -51,6 +51,8 @@ COMMON_PAIRS = (
 UUID = r"(?i)(?<![0-9a-f])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])"
 # Strings that stand in for a secret in examples, and runs in the order of the alphabet.
 ALLOWED = r"(?i)example|sample|dummy|placeholder|change_?me|your_|xxxx|0123456789|abcdefgh"
+# Longest string that such a word speaks for; a longer random one may hold it by chance.
+ALLOWED_LENGTH = 256
 MARK = "[SECRET]"
 # Matches whose places are added up together.
 BLOCK = 256
@@ -97,43 +99,58 @@ def _pair_sign(pair: Column) -> Column:
     return F.when(~pair.rlike("^[a-z]{2}$"), 0).when(F.instr(F.lit(COMMON_PAIRS), pair) > 0, 1).otherwise(-1)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once, however often and wherever it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _count(window: Column, character: Column) -> Column:
+    return F.size(window) - F.size(F.array_remove(window, character))
+
+
 def _over_windows(text: Column, window: int, finish: Callable[[Column, Column], Column]) -> Column:
     """`finish` of the highest Shannon entropy, in bits a character, of any `window` characters of
     `text`, and of any that do not read like words (minus infinity without such a window).
 
     With c of each character in the window, it is log2(window) - sum(c * log2(c)) / window;
-    the sum is kept up to date by the counts of the two characters that change."""
-    chars = F.transform(F.split(text, ""), lambda x: F.instr(F.lit(ALPHABET), x))
-    signs = F.transform(chars, lambda _, i: _pair_sign(F.lower(F.substring(text, i + 1, F.lit(2)))))
-    # Paired up beforehand: an expression inside the loop would be computed anew at every step.
-    gone = F.concat(F.array_repeat(F.lit(-1), window), chars)
-    gone_signs = F.concat(F.array_repeat(F.lit(0), window), signs)
-    steps = F.arrays_zip(chars.alias("entering"), gone.alias("leaving"), signs.alias("sign"), gone_signs.alias("gone_sign"))
-    moves = F.slice(steps, 1, F.length(text))
+    the sum is kept up to date by the counts of the two characters that change. The time
+    taken is in proportion to the length of the text."""
+
+    def changes(chars: Column, signs: Column) -> Column:
+        """What each character, and the one that leaves for it, change in the sum and among the pairs."""
+
+        def change(entering: Column, i: Column) -> Column:
+            before = F.slice(chars, F.greatest(i - window, F.lit(0)) + 1, F.least(i, F.lit(window)))
+            leaving, words = F.get(chars, i - window), F.get(signs, i) - F.coalesce(F.get(signs, i - window), F.lit(0))
+            more = _with(_count(before, entering), lambda count: _bits(count + 1) - _bits(count))
+            less = _with(_count(before, leaving), lambda count: _bits(count - 1) - _bits(count))
+            total = F.when(leaving.isNull(), more).when(entering != leaving, more + less).otherwise(0.0)
+            return F.struct(total.alias("sum"), words.alias("words"))
+
+        return F.transform(chars, change)
+
     start = F.struct(
-        F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"),
-        F.lit(0).alias("words"), F.lit(math.inf).alias("least"), F.lit(math.inf).alias("least_odd"),
+        F.lit(0).alias("at"), F.lit(0.0).alias("sum"), F.lit(0).alias("words"), F.lit(math.inf).alias("least"), F.lit(math.inf).alias("least_odd")
     )
 
     def move(state: Column, step: Column) -> Column:
-        entering, leaving = step["entering"], step["leaving"]
-        more, less = F.get(state["counts"], entering), F.coalesce(F.get(state["counts"], leaving), F.lit(0))
-        change = _bits(more + 1) - _bits(more) + _bits(less - 1) - _bits(less)
-        total = state["sum"] + F.when(entering != leaving, change).otherwise(0.0)
-        counts = F.transform(
-            state["counts"], lambda count, i: count + (i == entering).cast("int") - (i == leaving).cast("int")
-        )
-        words = state["words"] + step["sign"] - step["gone_sign"]
+        total, words = state["sum"] + step["sum"], state["words"] + step["words"]
         full = state["at"] >= window - 1
         least = F.when(full, F.least(state["least"], total)).otherwise(state["least"])
         odd = F.when(full & (words <= 0), F.least(state["least_odd"], total)).otherwise(state["least_odd"])
         return F.struct(
-            (state["at"] + 1).alias("at"), counts.alias("counts"), total.alias("sum"),
-            words.alias("words"), least.alias("least"), odd.alias("least_odd"),
+            (state["at"] + 1).alias("at"), total.alias("sum"), words.alias("words"), least.alias("least"), odd.alias("least_odd")
         )
 
     bits = F.lit(math.log2(window))
-    return F.aggregate(moves, start, move, lambda state: finish(bits - state["least"] / window, bits - state["least_odd"] / window))
+
+    def over(letters: Column) -> Column:
+        chars = F.transform(letters, lambda x: F.instr(F.lit(ALPHABET), x))
+        signs = F.transform(letters, lambda x, i: _pair_sign(F.lower(F.concat(x, F.coalesce(F.get(letters, i + 1), F.lit(""))))))
+        steps = _with(chars, lambda known: _with(signs, lambda pairs: changes(known, pairs)))
+        return F.aggregate(steps, start, move, lambda state: finish(bits - state["least"] / window, bits - state["least_odd"] / window))
+
+    return _with(F.filter(F.split(text, ""), lambda x: x != ""), over)
 
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
@@ -149,8 +166,10 @@ def _reaches(match: Column, entropy: Column, limits: list[tuple[str, float]]) ->
 
 
 def _is_random(match: Column) -> Column:
+    short = F.length(match) <= ALLOWED_LENGTH
     rest = F.regexp_replace(match, UUID, "-")
-    return ~match.rlike(ALLOWED) & _over_windows(
+    rest = F.when(short, rest).otherwise(F.regexp_replace(rest, ALLOWED, ""))
+    return ~(short & match.rlike(ALLOWED)) & _over_windows(
         rest, WINDOW, lambda highest, odd: _reaches(match, highest, LIMITS) | _reaches(match, odd, ODD_LIMITS)
     )
 
