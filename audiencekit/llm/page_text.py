@@ -36,11 +36,22 @@ PARTS = {
 PART_TAGS = {
     "nav": "menu", "menu": "menu", "aside": "side", "header": "frame", "footer": "frame", "form": "form", "button": "form", "dialog": "notice",
 }
+# Elements whose ids are mostly targets of links; only reader comments are known by them.
+LINK_TARGETS = {"section", "h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "dt", "dd", "table", "figure", "span", "a", "article", "main"}
 TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "figure", "ul", "ol", "dl", "article", "main"}
 # Odds are kept within e to this power.
 FIRM = 30.0
 
 
+def named_part(tag: str, hints: frozenset[str], ids: frozenset[str]) -> str:
+    """The part of a page that an element's names tell, or `none`."""
+    for words in (hints, ids):
+        part = next((PARTS[word] for word in sorted(words) if word in PARTS), "none")
+        if part != "none" and (words is hints or tag not in LINK_TARGETS or part == "comment"):
+            return part
+    return "none"
+
+
 def describe(page: Page) -> list[tuple[str, str, str]]:
     """What each element shows: the part it names, its kind of tag, and whether its text is mostly links.
 
@@ -60,8 +71,8 @@ def describe(page: Page) -> list[tuple[str, str, str]]:
         if tag == "p" and parent > 0 and chars > 2 * links:
             running[parent] = True
     out = []
-    for i, (tag, hints, chars, links) in enumerate(zip(page.tags, page.hints, size, linked)):
-        part = PART_TAGS.get(tag) or next((PARTS[word] for word in sorted(hints) if word in PARTS), "none")
+    for i, (tag, chars, links) in enumerate(zip(page.tags, size, linked)):
+        part = PART_TAGS.get(tag) or named_part(tag, page.hints[i], page.ids[i])
         running[i] = part == "none" and (running[i] or (i > 0 and running[page.parents[i]]))
         kind = tag if tag in ("article", "main", "h1") else "text" if tag in TEXT_TAGS else "other"
         out.append((part, kind, "words" if tag == "a" or 2 * links <= chars else "sources" if running[i] else "links"))
