@@ -394,7 +394,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows without an id belong to no group and stay."""
+    Of rows that repeat this id with the same words, one stays. Rows without an id belong to
+    no group and stay."""
     leads = F.max(F.col("doc_id") == F.col("component_id"))
-    copies = similar_texts(docs).groupBy("doc_id").agg(leads.alias("leads")).where("not leads").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    found = similar_texts(docs).groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("rows"))
+    found = materialize(found.where("not leads or doc_id is not null and rows > 1"))
+    kept = docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = found.where("leads").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    words = F.regexp_replace(F.trim(F.lower("text")), r"\s+", " ")
+    again = docs.join(repeated, "doc_id", "left_semi").withColumn("_words", F.xxhash64(words))
+    return kept.union(again.dropDuplicates(["doc_id", "_words"]).select(*docs.columns))

@@ -81,6 +81,7 @@ def _examples(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     distinct = texts.where(near).groupBy("lang", place.alias("place")).agg(F.any_value("text").alias("text"))
     chosen = distinct.withColumn("row", F.row_number().over(order)).where(F.col("row") <= limit)
     rows = chosen.select("lang", "text").mapInArrow(describe, "lang string, counts binary").collect()
+    rows.sort(key=lambda row: (row["lang"], row["counts"]))
     counts = np.array([np.frombuffer(row["counts"], np.float32) for row in rows]).reshape(-1, FEATURES)
     return _scaled(counts), np.array([row["lang"] for row in rows])
 
@@ -133,8 +134,7 @@ class Model:
         names = list(self.families)
         first = len(names) if len(names) > 1 else 0
         best = int(np.argmax(margins[:first])) if first else 0
-        rest = np.delete(margins[:first], best)
-        certainty = [(margins[best] - rest.max()) / 2] if first else []
+        certainty = [(margins[best] - np.delete(margins[:first], best).max()) / 2] if first else []
         members = self.families[names[best]]
         votes = dict.fromkeys(members, 0.0)
         decided = {}

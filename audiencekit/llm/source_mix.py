@@ -80,18 +80,22 @@ def mix(
     seed: int = SEED,
     id_column: str = "doc_id",
     text_column: str = "text",
+    epoch_column: str = "mix_epoch",
 ) -> DataFrame:
-    """The chosen rows of `docs`, each as often as it was chosen, with `mix_epoch` counting from 0.
+    """The chosen rows of `docs`, each as often as it was chosen, with `epoch_column` counting from 0.
 
     A null level value is the part `unknown`. A part without tokens gives nothing; elsewhere
     a document without text goes with the order like any other. Repeated rows are chosen
-    together. The budget is met to within one document of each leaf.
+    together, and so are rows without an id that have the same text. The budget is met to
+    within one document of each leaf.
     """
     names = [f"_level_{i}" for i in range(len(levels))]
     tokens = token_estimate(F.col(text_column))
     leaf = [F.coalesce(F.col(level).cast("string"), F.lit("unknown")).alias(name) for level, name in zip(levels, names)]
-    marked = docs.select("*", *leaf)
-    slim = materialize(marked.select(*names, F.col(id_column).alias("id"), tokens.alias("tokens")))
+    # What tells a row from others: its id, or without one its text.
+    other = F.when(F.col(id_column).isNull(), F.xxhash64(text_column))
+    marked = docs.select("*", *leaf, F.col(id_column).alias("_id"), other.alias("_other"))
+    slim = materialize(marked.select(*names, "_id", "_other", tokens.alias("tokens")))
     by_name = {name: weights.get(level, {}) for level, name in zip(levels, names)}
     budgets = leaf_budgets(slim.groupBy(*names).agg(F.sum("tokens").alias("tokens")), names, by_name, epochs, max_epochs)
     whole = F.floor(F.col("budget") / F.col("tokens") + 1e-9)
@@ -99,11 +103,11 @@ def mix(
         budgets.select(*names, whole.alias("whole"), (F.col("budget") - whole * F.col("tokens")).alias("rest"))
     )
 
-    def place(identity: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), F.col("whole"), F.col(identity)), F.lit(SPAN))
+    def place(whole: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), whole, "_id", "_other"), F.lit(SPAN))
 
     # Where each leaf's last epoch ends: first the range of places, then the place in it.
-    last = slim.join(budgets, names).select(*names, "rest", "tokens", place("id").alias("place"))
+    last = slim.join(budgets, names).select(*names, "rest", "tokens", place("whole").alias("place"))
     last = last.withColumn("range", F.floor(F.col("place") / (SPAN // RANGES)))
     sums = last.groupBy(*names, "rest", "range").agg(F.sum("tokens").alias("sum"))
     through = F.sum("sum").over(Window.partitionBy(*names).orderBy("range"))
@@ -113,16 +117,17 @@ def mix(
     inside = last.join(ends, [*names, "range"]).withColumn("running", running).where("running <= rest")
     inside = inside.groupBy(*names).agg(F.max("place").alias("inside"))
     cut = ends.join(inside, names, "left").select(*names, F.coalesce("inside", F.col("range") * (SPAN // RANGES) - 1).alias("cut"))
-    plan = materialize(budgets.join(cut, names, "left").select(*names, "whole", F.coalesce("cut", F.lit(-1)).alias("cut")))
+    plan = budgets.join(cut, names, "left").select(*names, F.col("whole").alias("_whole"), F.coalesce("cut", F.lit(-1)).alias("_cut"))
+    plan = materialize(plan)
 
-    copies = (F.col("whole") + (place(id_column) <= F.col("cut")).cast("long")).cast("int")
+    copies = (F.col("_whole") + (place("_whole") <= F.col("_cut")).cast("long")).cast("int")
     chosen = marked.join(plan, names).withColumn("_copies", copies).where("_copies > 0")
-    return chosen.select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("mix_epoch"))
+    return chosen.select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias(epoch_column))
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
-    """Add `domain`: the letters that a source's name begins with."""
-    return docs.withColumn("domain", F.nullif(F.regexp_extract("source", r"^\p{L}+", 0), F.lit("")))
+def with_domain(docs: DataFrame, name: str = "domain") -> DataFrame:
+    """Add the column `name`: the letters that a source's name begins with."""
+    return docs.withColumn(name, F.nullif(F.regexp_extract("source", r"^\p{L}+", 0), F.lit("")))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,5 +137,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and drop documents until their sources have the target weights."""
-    return mix(with_domain(docs)).select(*docs.columns)
+    """Repeat and drop documents until their sources have the target weights.
+
+    Columns keep their names and values, also one named `domain` or `mix_epoch`."""
+    mixed = mix(with_domain(docs, "_domain"), ("_domain", *LEVELS[1:]), epoch_column="_epoch")
+    return mixed.select(*docs.columns)

@@ -51,6 +51,14 @@ def test_odd_rows_and_empty_table(spark):
     assert set(ids) == {1, 2, 3, 4, 5, 6, 7, 8, 9, None} and ids.count(None) == 2
 
 
+def test_one_row_of_a_repeated_leading_document_stays(spark):
+    rows = [(1, text(1, 40))] * 3 + [(1, text(1, 40).replace(" ", "  ", 1)), (1, text(2, 40)), (2, text(1, 40)), (3, text(3, 40)), (None, "a b"), (None, "a b")]
+    kept = keep_one_of_each_group(spark, table(spark, rows), "").collect()
+    assert sorted((row.doc_id or 0, row.text.split()[0] if row.doc_id else "") for row in kept) == sorted(
+        [(1, text(1, 40).split()[0]), (1, text(2, 40).split()[0]), (3, text(3, 40).split()[0]), (0, ""), (0, "")]
+    )
+
+
 def test_parity_keeps_every_similar_pair():
     random = np.random.default_rng(3)
     for size in (1, 2, 9, 40, 300, 2000):

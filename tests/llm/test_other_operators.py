@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from audiencekit.llm.chat_format import format_conversations, parse, read_back
 from audiencekit.llm.labelled_pages import labelled_pages
 from audiencekit.llm.page_text import Model, extract
 from audiencekit.llm.prefix_forest import nearest
-from audiencekit.llm.source_mix import mix, token_estimate
+from audiencekit.llm.source_mix import mix, mix_sources, token_estimate
 from tests.llm.rows import odd_texts, table, text
 
 
@@ -87,6 +90,43 @@ def test_linked_text_of_an_article_stays_while_menus_go():
         assert model.main_text(page) == "Snow Linked heading It fell all night. Full report (PDF) More First source Second source"
 
 
+def test_broken_markup_and_telling_names_lose_no_text():
+    model = Model(labelled_pages())
+    body = "<h1>Title here</h1><p>The first paragraph of the story is long enough.</p><p>The second one goes on for a while.</p>"
+    said = "Title here The first paragraph of the story is long enough. The second one goes on for a while."
+    assert model.main_text(f'<div class="content has-sidebar">{body}</div>') == said
+    assert model.main_text(f'<article>{body}<section id="search"><h2 id="login">How to log in</h2><p>Type it and read on.</p></section></article>') == (
+        f"{said} How to log in Type it and read on."
+    )
+    assert model.main_text("<article><p title=it's>One long first sentence.</p><p>It's the second.</p></article>") == "One long first sentence. It's the second."
+    assert model.main_text('<article><p class="x"">Text of this.</p><p class="open>More after it.</p></article>') == "Text of this. More after it."
+    assert model.main_text(f'<article>{body}</article><section id="comments"><p>I do not agree.</p></section>') == said
+
+
+@pytest.mark.parametrize("part", ['<a "x ', "<div>text</p>", "<b><p>text", "<!x", "<p a='", "</div>", "<li><b>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    model = Model(labelled_pages())
+    begun = time.monotonic()
+    model.main_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - begun < 20
+
+
+def test_pages_equal_what_they_were_made_of():
+    # Pages put together from parts, of which only the article is known to be main text.
+    model, chosen = Model(labelled_pages()), random.Random(4)
+    around = [
+        '<nav class="main-nav"><a href="/">Start</a> <a href="/b">Shop</a></nav>', '<div class="cookie-banner">We store cookies.</div>',
+        '<aside><p>Other people read this as well.</p></aside>', '<div id="sidebar"><ul><li><a href="/x">Popular</a></li></ul></div>',
+        '<footer><p>Imprint and terms</p></footer>', "<script>if (a < b) { c('<p>') }</script>", '<form><label>Mail</label><input name="m"></form>',
+    ]
+    for i in range(60):
+        parts = [text(100 * i + j, chosen.randrange(8, 40)) for j in range(chosen.randrange(2, 7))]
+        tags = ["h1", *chosen.choices(["p", "blockquote", "h2", "pre"], k=len(parts) - 1)]
+        article = "\n".join(f"<{tag}>{part.replace(' ', chosen.choice(['  ', ' <i>', chr(10)]), 1)}</{tag}>" for tag, part in zip(tags, parts))
+        before, after = chosen.sample(around, 3), chosen.sample(around, 2)
+        assert model.main_text(f"<body>{''.join(before)}<article>{article}</article>{''.join(after)}</body>") == " ".join(parts)
+
+
 def test_mix_meets_targets_and_passes_shortages_to_siblings(spark):
     sizes = {("en", "a"): 600, ("en", "b"): 200, ("de", "c"): 300, ("de", "d"): 20}
     rows, i = [], 0
@@ -111,3 +151,13 @@ def test_mix_of_odd_rows(spark):
     chosen = mix(docs, ("lang", "source"), epochs=1.0, max_epochs=1)
     assert chosen.count() == docs.count() and chosen.columns == [*docs.columns, "mix_epoch"]
     assert mix(table(spark, []), ("lang", "source")).collect() == []
+
+
+def test_mix_tells_rows_without_an_id_apart_and_keeps_clashing_columns(spark):
+    rows = [(None, text(i, 30), "en", "web1", i) for i in range(400)]
+    docs = table(spark, rows).withColumns({name: F.col("n_chars") for name in ("whole", "cut", "mix_epoch", "domain", "tokens", "place")})
+    chosen = mix_sources(spark, docs, "")
+    assert chosen.columns == docs.columns
+    found = chosen.collect()
+    assert len(found) == pytest.approx(560, rel=0.02)
+    assert all(row.whole == row.cut == row.mix_epoch == row.domain == row.n_chars for row in found)

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -37,6 +38,39 @@ def test_license_phrases_and_notices(spark):
     assert license_scan.scan(table(spark, []))[0].collect() == []
 
 
+def test_notices_beside_each_other_keep_their_own_labels(spark):
+    rows = [
+        (1, "Licensed under CC BY, CC BY-SA"), (2, "Licensed under CC BY-NC, CC BY-SA, CC BY-ND, CC BY 4.0"), (3, "cc by " * 400),
+        (4, "Released under the MIT license. " * 50), (5, "All rights reserved."), (5, "Released under the MIT license."), (5, None), (5, "other words"),
+    ]
+    spans, _ = license_scan.scan(table(spark, rows))
+    found: dict = {}
+    for row in spans.collect():
+        found.setdefault((row.id, row.text_key), []).append(row)
+    labels = {i: {row.label for row in found[i, key]} for i, key in found if i != 5}
+    assert labels == {1: {"cc-by", "cc-by-sa"}, 2: {"cc-by", "cc-by-nc", "cc-by-sa"}, 3: {"cc-by"}, 4: {"mit"}}
+    assert sorted((row.first_word, row.last_word) for (i, _), runs in found.items() if i == 4 for row in runs) == [(5 * i, 5 * i + 4) for i in range(50)]
+    assert sorted(row.label for (i, _), runs in found.items() if i == 5 for row in runs) == ["mit", "reserved"]
+    assert len({key for i, key in found if i == 5}) == 2
+
+
+def test_licences_equal_a_search_word_by_word(spark):
+    known = {**license_scan.PHRASES, **license_scan.NOTICES}
+    chosen, rows = random.Random(6), []
+    for i in range(200):
+        parts = [text(i + j, chosen.randrange(4, 30)) for j in range(3)]
+        rows.append((i, " -- ".join(x for part in parts for x in (part, chosen.choice(["", *known]).title()))))
+    spans, _ = license_scan.scan(table(spark, rows))
+    found = Counter((row.id, row.label, row.first_word) for row in spans.collect())
+    expected: Counter = Counter()
+    for i, value in rows:
+        words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), value))
+        for notice, label in known.items():
+            parts = notice.split()
+            expected.update((i, label, at) for at in range(len(words)) if words[at:at + len(parts)] == parts)
+    assert found == expected and len(expected) > 400
+
+
 def test_languages_of_held_out_texts(spark):
     # Four made-up languages in two families; those of one family share most syllables.
     sounds = {"en": ["the", "wa", "ly"], "de": ["the", "wa", "sch"], "fr": ["eau", "oi", "que"], "es": ["eau", "oi", "ción"]}
@@ -76,6 +110,11 @@ def test_a_language_of_many_copies_is_learned(spark):
     assert sorted(lang for members in model.families.values() for lang in members) == ["en", "fr"]
 
 
+def test_a_corpus_of_one_language_has_only_that(spark):
+    model = language_id.train(table(spark, [(1, "the wash", "en"), (2, "washed", "en")]).select("lang", "text"))
+    assert [row.lang_pred for row in language_id.identify(table(spark, [(1, "text"), (2, "")]), model).orderBy("doc_id").collect()] == ["en", "und"]
+
+
 def test_without_labelled_texts_every_language_is_unknown(spark):
     model = language_id.train(table(spark, [(1, "text")]).select("lang", "text"))
     assert [row.lang_pred for row in language_id.identify(table(spark, [(1, "text")]), model).collect()] == ["und"]
@@ -166,3 +205,30 @@ def test_places_and_redaction_of_a_text_with_many_secrets(spark):
     clean = by_id(secret_scan.redact_secrets(spark, df, "").select("doc_id", "text"))
     assert clean[1].text == "\n".join(f"é{i} [SECRET]" for i in range(600))
     assert clean[2].text == "[SECRET]" and clean[3].text == "[SECRET] end"
+
+
+def test_a_long_random_string_takes_time_in_proportion(spark):
+    # An inline image made up for this test; no rule for examples applies to it.
+    chosen = random.Random(8)
+    image = "".join(chosen.choices(string.ascii_letters + string.digits + "+/", k=1_000_000))
+    rows = [(1, f'<img src="data:image/png;base64,{image}"> end'), (2, "q7" * 200_000)]
+    begun = time.monotonic()
+    found = by_id(secret_scan.scan(table(spark, rows)))
+    assert time.monotonic() - begun < 60
+    assert tuple(found[1].secrets[-1])[1:] == (3, 32 + len(image)) and not found[2].secrets
+
+
+def test_spans_equal_a_plain_search(spark):
+    # Lines with credentials made up for this test.
+    chosen, rows = random.Random(9), []
+    for i in range(150):
+        key = "".join(chosen.choices(string.ascii_uppercase + string.digits, k=chosen.randrange(12, 22)))
+        digest = hashlib.sha1(str(i).encode()).hexdigest()[:chosen.randrange(20, 40)]
+        words = [f'Api_Key = "{digest}"', f"AKIA{key}", "secret:x", f"tokens:{key}", digest, "é🙂", f"password=='{key}'"]
+        rows.append((i, " ".join(chosen.choices(words, k=9))))
+    found = by_id(secret_scan.scan(table(spark, rows)))
+    for i, value in rows:
+        expected = []
+        for number, (_, pattern, group, least) in enumerate(secret_scan.PATTERNS):
+            expected += [(m.start(), number, m.end()) for m in re.finditer(pattern, value) if len(m[group]) >= least]
+        assert [tuple(x) for x in found[i].secrets if x.kind < 3] == sorted(expected)
