@@ -54,8 +54,8 @@ def visible_catalog(posts: DataFrame, product_ids: DataFrame | None = None) -> D
 
 
 def product_attribute_keys(store: Store) -> DataFrame:
-    """(product_id, names): the top-level keys of each product's first `_product_attributes`
-    value (lowest meta_id), a literal leading `pa_` removed; null names if it does not parse."""
+    """(product_id, value, names): each product's first `_product_attributes` value (lowest
+    meta_id) and its top-level keys, a literal leading `pa_` removed; null if it does not parse."""
     products = store.posts.filter(F.col("post_type") == "product").select(F.col("id").alias("post_id"))
     first = (
         store.postmeta.filter(F.col("meta_key") == PRODUCT_ATTRIBUTES_KEY)
@@ -66,6 +66,7 @@ def product_attribute_keys(store: Store) -> DataFrame:
     keys = php_array_keys(F.col("value"))
     return first.select(
         F.col("post_id").alias("product_id"),
+        "value",
         F.transform(keys, lambda k: strip_prefix(k, ATTRIBUTE_PREFIX)).alias("names"),
     )
 

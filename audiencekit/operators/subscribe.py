@@ -231,11 +231,17 @@ def missing_lists(bought: DataFrame, registry: DataFrame, lists: DataFrame, line
     return out.filter(F.col("list_name").isNotNull())
 
 
-def list_ids_and_new_lists(bought: DataFrame, registry: DataFrame) -> DataFrame:
+def list_ids_and_new_lists(bought: DataFrame, registry: DataFrame, lists: DataFrame) -> DataFrame:
     """(order_id, list_ids, new_lists): per order, the ascending distinct list ids of what
-    it bought and, as `kind:id`, the bought entities that have no list yet."""
-    joined = bought.join(registry.select("kind", "entity_id", "list_id"), ["kind", "entity_id"], "left")
-    new_key = F.when(F.col("list_id").isNull(), F.concat_ws(":", F.col("kind"), F.col("entity_id").cast("string")))
+    it bought and, as `kind:id`, the bought entities whose list is to be created.
+
+    A category that has no definition in `lists` cannot be created and is left out."""
+    known = registry.select("kind", "entity_id", "list_id").join(
+        lists.where("kind = 'category'").select("kind", "entity_id", F.lit(True).alias("defined")), ["kind", "entity_id"], "full"
+    )
+    joined = bought.join(known, ["kind", "entity_id"], "left")
+    creatable = F.col("list_id").isNull() & ((F.col("kind") != "category") | F.col("defined"))
+    new_key = F.when(creatable, F.concat_ws(":", F.col("kind"), F.col("entity_id").cast("string")))
     return joined.groupBy("order_id").agg(
         F.array_sort(F.collect_set("list_id")).alias("list_ids"),
         F.array_sort(F.collect_set(new_key)).alias("new_lists"),

@@ -1,14 +1,18 @@
-"""End-to-end export jobs: build messages, write the outbox, record what replies assign.
+"""End-to-end export jobs: build messages, write the outbox, send it, record what replies assign.
 
 Every job reads the store with declared schemas, writes under its own folder (see
-`session.job_folder`) and returns the rows it exported. Replies are taken from the
-store's record of the service's answers (`service_replies`); a deployment passes its own
-transport to `sinks.outbox.deliver_outbox` instead.
+`session.job_folder`) and returns the rows it exported. With a `service` to call, each message
+is sent once, and one that got no good reply is sent again by the next run. Without one, the
+store's record of the service's answers (`service_replies`) counts.
+
+Jobs that are given the same `registry` work on one list registry: lists created by one are
+found by the next. Without it a job starts from the lists saved in the store.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +27,46 @@ from audiencekit.session import job_folder, materialize
 from audiencekit.sinks import outbox as box
 from audiencekit.sources import registry as reg
 from audiencekit.sources import replies as rep
+from audiencekit.sources.shared_registry import SharedRegistry
+
+
+def _open(spark: SparkSession, store_dir: str, registry: SharedRegistry | None) -> StoreContext:
+    ctx = StoreContext.open(spark, store_dir)
+    return ctx.with_registry(registry.latest()) if registry else ctx
+
+
+def _record(ctx: StoreContext, registry: SharedRegistry | None, folder: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Apply `change` to the shared registry, or write what it makes of the job's own one."""
+    if registry:
+        registry.update(os.path.basename(os.path.dirname(folder)), change)
+    else:
+        change(ctx.registry).write.mode("overwrite").parquet(os.path.join(folder, "registry"))
 
 
-def _write_registry(registry: DataFrame, folder: str) -> None:
-    registry.write.mode("overwrite").parquet(os.path.join(folder, "registry"))
+def _replies(ctx: StoreContext, folder: str, service: box.Transport | None) -> DataFrame:
+    """Send what is in the outbox under `folder` and has no good reply yet; returns all replies."""
+    if service is None:
+        return ctx.store.service_replies
+    return box.deliver_outbox(ctx.spark.read.parquet(os.path.join(folder, "outbox")), service, os.path.join(folder, "replies"))
 
 
-def catalog_list_export(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_list_export(
+    spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None,
+    registry: SharedRegistry | None = None,
+) -> DataFrame:
     """Define every catalog list, write `fetch_and_create_list` messages, then record the
     replies' list ids (new registry snapshot) and master list ids.
 
     Returns the definitions as read back from the written messages.
     """
-    ctx = StoreContext.open(spark, store_dir)
+    ctx = _open(spark, store_dir, registry)
     folder = job_folder(spark, "catalog_list_export", store_dir, out_dir)
     messages = box.export_list_definitions(ctx.shared_lists, ctx.main_list_id, ctx.brand_id)
     box.write_outbox(messages, os.path.join(folder, "outbox"))
-    acks = rep.ingest_acks(ctx.store.service_replies)
-    _write_registry(reg.registry_upsert(ctx.registry, ctx.shared_lists, acks, ctx.brand_id), folder)
-    rep.master_list_upsert(ctx.store.master_lists, ctx.store.service_replies).write.mode("overwrite").parquet(
+    replies = _replies(ctx, folder, service)
+    acks = rep.ingest_acks(replies)
+    _record(ctx, registry, folder, lambda rows: reg.registry_upsert(rows, ctx.shared_lists, acks, ctx.brand_id))
+    rep.master_list_upsert(ctx.store.master_lists, replies).write.mode("overwrite").parquet(
         os.path.join(folder, "master_lists")
     )
     sent = box.list_definition_entries(spark.read.parquet(os.path.join(folder, "outbox")))
@@ -67,16 +92,20 @@ def backfill_rows(ctx: StoreContext) -> DataFrame:
     )
 
 
-def order_backfill_export(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_backfill_export(
+    spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None,
+    registry: SharedRegistry | None = None,
+) -> DataFrame:
     """Subscribe every past buyer in pages: one `bulk_subscribe` message per non-empty page,
-    orders sent by an earlier run left out, created list ids recorded."""
-    ctx = StoreContext.open(spark, store_dir)
+    created list ids recorded. Orders in a message of an earlier run get no other one; if it
+    had no good reply, it is sent again."""
+    ctx = _open(spark, store_dir, registry)
     folder = job_folder(spark, "order_backfill_export", store_dir, out_dir)
     rows = materialize(backfill_rows(ctx))
     outbox = os.path.join(folder, "outbox")
     box.append_messages(box.export_subscriptions(box.not_yet_sent(rows, outbox), ctx.main_list_id, ctx.brand_id), outbox)
-    acks = rep.ingest_acks(ctx.store.service_replies)
-    _write_registry(reg.registry_upsert(ctx.registry, ctx.lists, acks, ctx.brand_id), folder)
+    acks = rep.ingest_acks(_replies(ctx, folder, service))
+    _record(ctx, registry, folder, lambda rows: reg.registry_upsert(rows, ctx.lists, acks, ctx.brand_id))
     return rows
 
 
@@ -86,13 +115,17 @@ def export_subscriptions(spark: SparkSession, store_dir: str) -> DataFrame:
     return box.subscription_bodies(backfill_rows(ctx), ctx.main_list_id)
 
 
-def live_rows(ctx: StoreContext, order_ids: DataFrame) -> DataFrame:
-    """Live subscriptions of `order_ids` (those that are contactable valid orders now):
-    order_id, email, email_key, list_ids, new_lists."""
-    orders = ctx.contactable.join(order_ids.select("order_id").distinct(), "order_id", "left_semi")
-    lines = ctx.unchained_lines.join(orders.select("order_id"), "order_id", "left_semi")
+def live_orders(ctx: StoreContext, order_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Those of `order_ids` that are contactable valid orders now, and their unchained lines with
+    all that subscriptions need, each computed once."""
+    orders = materialize(ctx.contactable.join(order_ids.select("order_id").distinct(), "order_id", "left_semi"))
+    return orders, materialize(ord_ops.line_details(ctx.store, orders).filter(~F.col("chained")))
+
+
+def live_rows(ctx: StoreContext, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Live subscriptions of `orders` with these `lines`: order_id, email, email_key, list_ids, new_lists."""
     bought = ctx.switched_on(subscribe.bought_entities(lines, ctx.categories))
-    summary = subscribe.list_ids_and_new_lists(bought, ctx.brand_registry)
+    summary = subscribe.list_ids_and_new_lists(bought, ctx.brand_registry, ctx.shared_lists)
     empty = F.array().cast("array<string>")
     return orders.join(summary, "order_id", "left").select(
         "order_id", "email", "email_key",
@@ -100,50 +133,44 @@ def live_rows(ctx: StoreContext, order_ids: DataFrame) -> DataFrame:
     )
 
 
-def live_order_export(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+def live_order_export(
+    spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None,
+    registry: SharedRegistry | None = None,
+) -> DataFrame:
     """Subscribe buyers of orders that became processing or completed in the status feed,
     sending definitions of missing lists with each message and recording created ids."""
-    ctx = StoreContext.open(spark, store_dir)
+    ctx = _open(spark, store_dir, registry)
     folder = job_folder(spark, "live_order_export", store_dir, out_dir)
     events = ctx.store.status_events.filter(F.col("new_status").isin(*ord_ops.VALID_STATUSES))
-    rows = materialize(live_rows(ctx, events.select("order_id")))
-    lines = ctx.unchained_lines.join(rows.select("order_id"), "order_id", "left_semi")
+    orders, lines = live_orders(ctx, events.select("order_id"))
+    rows = materialize(live_rows(ctx, orders, lines))
     bought = ctx.switched_on(subscribe.bought_entities(lines, ctx.categories))
     missing = materialize(subscribe.missing_lists(bought, ctx.brand_registry, ctx.shared_lists, lines))
-    docs = live_documents(ctx, rows, bought, missing)
+    docs = live_documents(ctx, orders, lines, bought, missing)
     box.write_outbox(box.export_subscriptions(docs, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
     # Definitions a reply may assign ids to: the catalog's, plus those made up for bought
     # entities the catalog does not list (hidden products and variations).
-    made_up = missing.select(
-        "kind", "entity_id", F.col("list_name").alias("made_name"), F.col("custom_fields").alias("made_fields")
-    )
-    creatable = ctx.shared_lists.join(made_up, ["kind", "entity_id"], "full").select(
-        "kind",
-        "entity_id",
-        F.coalesce("list_name", "made_name").alias("list_name"),
-        F.coalesce("custom_fields", "made_fields").alias("custom_fields"),
-    )
-    acks = rep.ingest_acks(ctx.store.service_replies)
-    _write_registry(reg.registry_upsert(ctx.registry, creatable, acks, ctx.brand_id), folder)
+    made_up = missing.join(ctx.shared_lists, ["kind", "entity_id"], "left_anti")
+    creatable = ctx.shared_lists.unionByName(made_up)
+    acks = rep.ingest_acks(_replies(ctx, folder, service))
+    _record(ctx, registry, folder, lambda rows: reg.registry_upsert(rows, creatable, acks, ctx.brand_id))
     return rows
 
 
-def live_documents(ctx: StoreContext, rows: DataFrame, bought: DataFrame, missing: DataFrame) -> DataFrame:
-    """Live `bulk_subscribe` documents for `rows`: entries for listed entities and the
+def live_documents(ctx: StoreContext, orders: DataFrame, lines: DataFrame, bought: DataFrame, missing: DataFrame) -> DataFrame:
+    """Live `bulk_subscribe` documents for `orders`: entries for listed entities and the
     definitions of the lists to create, paged by order id."""
-    orders = ctx.contactable.join(rows.select("order_id"), "order_id", "left_semi")
-    docs = ctx.documents(subscribe.LIVE, rows)
-    docs = docs.withColumn("list_details", F.filter("list_details", lambda e: e["list_id"].isNotNull()))
+    entries = subscribe.subscription_entries(lines, ctx.categories, ctx.brand_registry, subscribe.LIVE, ctx.opts.kinds)
+    docs = subscribe.subscription_documents(orders, entries.where("list_id is not null"))
     per_order = bought.join(missing, ["kind", "entity_id"]).groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct("kind", "entity_id", "list_name", "custom_fields"))).alias(
             "list_creation_details"
         )
     )
-    pages = ord_ops.order_batches(orders)
     creation_type = "array<struct<kind:string,entity_id:bigint,list_name:string,custom_fields:array<string>>>"
     return (
         docs.join(per_order, "order_id", "left")
-        .join(pages, "order_id")
+        .join(ord_ops.order_batches(orders), "order_id")
         .withColumn("list_creation_details", F.coalesce("list_creation_details", F.array().cast(creation_type)))
     )
 
@@ -156,12 +183,13 @@ def catalog_changes(ctx: StoreContext, events: DataFrame) -> DataFrame:
 
 
 def catalog_change_sync(
-    spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None
+    spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None,
+    registry: SharedRegistry | None = None,
 ) -> DataFrame:
     """All catalog edits as one batch: write create and update messages, deliver them, then
     apply to the registry only what replies to these messages acknowledge. Without a
     `service` to call, replies recorded for the same messages count."""
-    ctx = StoreContext.open(spark, store_dir)
+    ctx = _open(spark, store_dir, registry)
     folder = job_folder(spark, "catalog_change_sync", store_dir, out_dir)
     found = materialize(catalog_changes(ctx, ctx.store.catalog_events))
     creates = found.filter(F.col("change") == chg.CREATE).select("kind", "entity_id", "list_name", "custom_fields")
@@ -170,10 +198,10 @@ def catalog_change_sync(
     )
     box.write_outbox(messages, os.path.join(folder, "outbox"))
     messages = spark.read.parquet(os.path.join(folder, "outbox"))
-    replies = box.deliver_outbox(messages, service or box.RecordedService(ctx.store.service_replies))
+    replies = box.deliver_outbox(messages, service or box.RecordedService(ctx.store.service_replies), os.path.join(folder, "replies"))
     acks = materialize(rep.ingest_acks(replies))
     confirmed = acknowledged_changes(found, messages, replies, acks, ctx.brand_id)
-    _write_registry(apply_acknowledged_changes(ctx.registry, confirmed, acks, ctx.brand_id), folder)
+    _record(ctx, registry, folder, lambda rows: apply_acknowledged_changes(rows, confirmed, acks, ctx.brand_id))
     return found
 
 
@@ -213,12 +241,16 @@ def refund_rows(ctx: StoreContext) -> DataFrame:
     return ctx.unsubscriptions.withColumn("leaves_master", F.col("user_order_count") == 0)
 
 
-def refund_export(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+def refund_export(
+    spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None,
+    registry: SharedRegistry | None = None,
+) -> DataFrame:
     """Turn refunds and cancellations into `bulk_unsubscribe` messages (rerun overwrites)."""
-    ctx = StoreContext.open(spark, store_dir)
+    ctx = _open(spark, store_dir, registry)
     folder = job_folder(spark, "refund_export", store_dir, out_dir)
     rows = materialize(refund_rows(ctx))
     box.write_outbox(box.export_unsubscriptions(rows, ctx.brand_id), os.path.join(folder, "outbox"))
+    _replies(ctx, folder, service)
     return rows
 
 
@@ -239,11 +271,14 @@ def deliver_outbox(spark: SparkSession, store_dir: str, out_dir: str | None = No
     return box.deliver_outbox(messages, service, os.path.join(folder, "replies"))
 
 
-def backfill_resend(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+def backfill_resend(
+    spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None,
+    registry: SharedRegistry | None = None,
+) -> DataFrame:
     """Send again the backfill pages that the service never accepted, and record the list ids
     that the replies assign. Returns their orders, with whether the page `failed` or was
     `unsent`. Pages with any good reply are left alone."""
-    ctx = StoreContext.open(spark, store_dir)
+    ctx = _open(spark, store_dir, registry)
     folder = job_folder(spark, "backfill_resend", store_dir, out_dir)
     page = (F.col("brand_id") == ctx.brand_id) & (F.col("action") == rep.SUBSCRIBE_ACTION)
     replies = ctx.store.service_replies.where(page)
@@ -254,8 +289,9 @@ def backfill_resend(spark: SparkSession, store_dir: str, out_dir: str | None = N
     rows = materialize(rows.where("accepted is null").withColumn("state", state).drop("accepted", "tried"))
     box.write_outbox(box.export_subscriptions(rows.drop("state"), ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
     messages = spark.read.parquet(os.path.join(folder, "outbox"))
-    answers = box.deliver_outbox(messages, box.RecordedService(ctx.store.service_replies))
-    _write_registry(reg.registry_upsert(ctx.registry, ctx.lists, rep.ingest_acks(answers), ctx.brand_id), folder)
+    answers = box.deliver_outbox(messages, service or box.RecordedService(ctx.store.service_replies), os.path.join(folder, "replies"))
+    acks = rep.ingest_acks(answers)
+    _record(ctx, registry, folder, lambda rows: reg.registry_upsert(rows, ctx.lists, acks, ctx.brand_id))
     return rows.select("order_id", "batch_id", "email_key", "state")
 
 

@@ -16,7 +16,7 @@ from audiencekit.session import RECOMMENDED_CONF
 
 STORE_TABLES = [
     "posts", "postmeta", "terms", "term_taxonomy", "term_relationships", "order_items", "order_itemmeta",
-    "status_events", "catalog_events", "saved_lists", "master_lists", "service_replies",
+    "status_events", "catalog_events", "saved_lists", "master_lists", "service_replies", "order_starts",
 ]
 
 

@@ -89,7 +89,7 @@ def test_audit_finds_missing_and_surplus_members(spark, store_dir):
 
 def test_kinds_switched_off_are_left_out_of_live_and_refund_rows(spark, store_dir):
     ctx = StoreContext.open(spark, store_dir, opts=ListOptions(variations=False, categories=False))
-    live = exports.live_rows(ctx, spark.createDataFrame([(102,), (108,)], "order_id long")).collect()
+    live = exports.live_rows(ctx, *exports.live_orders(ctx, spark.createDataFrame([(102,), (108,)], "order_id long"))).collect()
     assert {r.order_id: (r.list_ids, r.new_lists) for r in live} == {102: (["L20"], []), 108: ([], ["product:13"])}
     # Order 105 takes nothing away: its saw is also in the bundle of order 104.
     assert {r.order_id: r.list_ids for r in ctx.unsubscriptions.collect()} == {101: ["L11", "L12"], 106: ["L20"]}
