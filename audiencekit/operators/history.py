@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from audiencekit.functions.intervals import merged_intervals
 from audiencekit.operators.audit import MASTER
 from audiencekit.operators.orders import REVOKING_STATUSES, VALID_STATUSES
+from audiencekit.session import materialize
 
 ITEM = ["email_key", "kind", "entity_id"]
 NEVER = dt.datetime(9999, 12, 30)
@@ -101,7 +102,8 @@ def membership_history(orders: DataFrame, events: DataFrame, categories: DataFra
 
 def _uncovered(rows: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
     """The `rows` whose moment lies in none of the periods of their keys."""
-    periods = periods.select(*(F.col(key).alias(f"_{key}") for key in keys), "valid_from", "valid_to")
+    # Written out, so that the join can be split where one address has many refunds.
+    periods = materialize(periods).select(*(F.col(key).alias(f"_{key}") for key in keys), "valid_from", "valid_to")
     inside = (F.col("valid_from") <= F.col("moment")) & (F.col("moment") < F.col("valid_to"))
     for key in keys:
         inside &= F.col(key) == F.col(f"_{key}")

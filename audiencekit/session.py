@@ -72,16 +72,20 @@ def job_folder(spark: SparkSession, job: str, source: str, out_dir: str | None =
     return output_dir(spark, out_dir, job, f"{tag}-{digest}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, by: str | None = None) -> DataFrame:
     """Compute `df` once for a job that reads it several times.
 
+    With `by`, each value of that column gets its own files, and a join that leaves few of
+    them does not open the others.
+
     The frame is written to the shared folder as a parquet table and read back: one
     computation, a cut lineage, and a copy that survives the loss of executors. The table is
     removed when the session's process ends.
     """
     spark = df.sparkSession
     path = os.path.join(shared_folder(spark), "audiencekit-frames", uuid.uuid4().hex)
-    df.write.parquet(path)
+    writer = df.write if by is None else df.hint("rebalance", by).write.partitionBy(by)
+    writer.parquet(path)
     files, table = file_system(spark, path)
     files.deleteOnExit(table)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

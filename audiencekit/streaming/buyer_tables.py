@@ -20,9 +20,7 @@ from audiencekit.operators.subscribe import bought_entities
 from audiencekit.plans.context import StoreContext
 from audiencekit.session import job_folder, materialize
 from audiencekit.streaming import status_feed as feed
-from audiencekit.streaming.bucket_table import BucketTable
-
-BUCKETS = 64
+from audiencekit.streaming.bucket_table import BUCKETS, BucketTable
 
 
 def buyer_orders(ctx: StoreContext, buckets: int = BUCKETS) -> DataFrame:
@@ -58,7 +56,7 @@ def keep_buyer_table(
     table, log = BucketTable(spark, os.path.join(folder, "table"), schema), BucketTable(
         spark, os.path.join(folder, "log"), "event_id bigint, ts timestamp, order_id bigint, new_status string"
     )
-    orders, categories = materialize(buyer_orders(ctx, buckets)), materialize(ctx.categories)
+    orders, categories = materialize(buyer_orders(ctx, buckets), by="bucket"), materialize(ctx.categories)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select("event_id", "ts", "order_id", "new_status").join(orders.select("order_id", "bucket"), "order_id")

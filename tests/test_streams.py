@@ -80,7 +80,8 @@ def test_orders_count_from_their_start(spark, tmp_path):
     # The event of order 101 is wrong about its old status; order 104 has no known start.
     log = spark.createDataFrame([(1, t(4), 101, "pending", "refunded"), (2, t(3), 104, "processing", "completed")], schemas.STATUS_EVENTS)
     scope = spark.createDataFrame([(i,) for i in (100, 101, 104, 105)], "order_id long")
-    rows = order_sync.validity_intervals(log, StoreContext.open(spark, folder).store, scope).collect()
+    known = order_sync.order_starts(StoreContext.open(spark, folder).store)
+    rows = order_sync.validity_intervals(log, known, scope).collect()
     assert sorted((r.order_id, max(r.valid_from, t(0)), r.valid_to) for r in rows) == [
         (100, t(5), order_sync.LATEST), (101, t(1), t(4)), (104, t(0), t(3)), (104, t(3), order_sync.LATEST),
     ]
