@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder `path`, and those it lies in, where they do not exist."""
+    fs, hpath = file_system(spark, path)
+    fs.mkdirs(hpath)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a file (not a folder)."""
     fs, hpath = file_system(spark, path)

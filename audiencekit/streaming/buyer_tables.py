@@ -70,7 +70,7 @@ def keep_buyer_table(
         rows = compute(own, known.drop("bucket"), categories)
         table.replace(batch_id, touched, rows.withColumn("bucket", F.pmod(F.xxhash64("email_key"), F.lit(buckets)).cast("int")))
 
-    source = feed.read_feed(spark, ctx.store.table_path("status_events"), schemas.STATUS_EVENTS, max_files_per_trigger)
+    source = feed.read_feed(spark, ctx.store.table_path("status_events"), schemas.STATUS_EVENTS, max_files_per_trigger, folder)
     feed.run_to_completion(source.writeStream.foreachBatch(update), os.path.join(folder, "checkpoint"))
     if not table.exists():
         update(spark.createDataFrame([], schemas.STATUS_EVENTS), 0)

@@ -67,6 +67,18 @@ def test_status_log_keeps_each_event_once(spark, tmp_path):
     assert again.count() == len(EVENTS)
 
 
+def test_events_of_a_replaced_file_are_read(spark, tmp_path):
+    feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    spark.createDataFrame(EVENTS[:2], schemas.STATUS_EVENTS).coalesce(1).write.parquet(os.path.join(feed_dir, "first"))
+    assert feed.ingest_status_feed(spark, feed_dir, out).count() == 2
+    spark.createDataFrame(EVENTS[1:5], schemas.STATUS_EVENTS).coalesce(1).write.parquet(str(tmp_path / "new"))
+    (old,), (new,) = ((tmp_path / name).glob("*.parquet") for name in ("feed/first", "new"))
+    old.write_bytes(new.read_bytes())
+    old.with_name(f".{old.name}.crc").unlink()
+    for _ in range(2):
+        assert sorted(r.event_id for r in feed.ingest_status_feed(spark, feed_dir, out).collect()) == [e[0] for e in EVENTS[:5]]
+
+
 def test_intervals_follow_event_time_not_arrival(spark):
     events = spark.createDataFrame(EVENTS, schemas.STATUS_EVENTS)
     rows = {r.event_id: (r.valid_from, r.valid_to) for r in feed.order_status_intervals(events).collect()}
