@@ -191,3 +191,23 @@ def test_stream_sync_over_several_batches_equals_batch_sync(spark, tmp_path):
     batch = order_sync.order_sync_actions(log, log, ctx)
     cols = order_sync.ACTION_COLUMNS
     assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
+
+
+def test_kept_membership_equals_all_events_at_once(spark, tmp_path):
+    folder = golden.build(spark, str(tmp_path / "store"))
+    feed_dir = os.path.join(folder, "status_events.parquet")
+
+    def deliver(rows):
+        spark.createDataFrame(rows, schemas.STATUS_EVENTS).coalesce(1).write.mode("append").parquet(feed_dir)
+
+    def members(df):
+        return sorted(map(str, df.select("brand_id", "kind", "entity_id", "list_id", "email_key").collect()))
+
+    # The refund of order 100 comes before the events it is judged by; order 104 stays as it is.
+    deliver([EVENTS[5], EVENTS[3]])
+    deliver([EVENTS[0], EVENTS[1]])
+    for late in ([], [EVENTS[2], EVENTS[0]], [(11, t(8), 101, "refunded", "completed")]):
+        if late:
+            deliver(late)
+        kept = order_sync.keep_list_membership(spark, folder, str(tmp_path / "out"), max_files_per_trigger=1)
+        assert members(kept) == members(order_sync.list_membership(order_sync.order_sync_batch(spark, folder))) != []
