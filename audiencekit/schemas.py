@@ -29,6 +29,7 @@ MASTER_LISTS = _struct(("brand_id", S), ("list_id", S))
 SERVICE_REPLIES = _struct(
     ("message_id", S), ("brand_id", S), ("action", S), ("batch_id", L), ("body", S), ("error", S),
 )
+CHANGE_REPLIES = _struct(("reply_id", L), ("event_id", L), ("attempt", L), ("body", S), ("error", S))
 LOGIN_LINKS = _struct(("email", S), ("link", S))
 
 # The seven tables of the shop's database, then the plugin-side tables and feeds.
@@ -48,6 +49,7 @@ SIDE_TABLES = {
     "status_events": STATUS_EVENTS,
     "catalog_events": CATALOG_EVENTS,
     "order_starts": ORDER_STARTS,
+    "change_replies": CHANGE_REPLIES,
 }
 
 FIELDS = T.ArrayType(S)

@@ -114,6 +114,10 @@ class Store:
     def order_starts(self) -> DataFrame:
         return self.table("order_starts")
 
+    @cached_property
+    def change_replies(self) -> DataFrame:
+        return self.table("change_replies")
+
 
 def scan_store(spark: SparkSession, source: str, prefix: str = "", fmt: str = "parquet", **options: str) -> Store:
     """Open the store under `source` whose table names carry `prefix`: a folder of table

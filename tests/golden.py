@@ -125,6 +125,7 @@ def build(spark: SparkSession, folder: str) -> str:
         "status_events": ([], schemas.STATUS_EVENTS),
         "catalog_events": ([], schemas.CATALOG_EVENTS),
         "order_starts": ([], schemas.ORDER_STARTS),
+        "change_replies": ([], schemas.CHANGE_REPLIES),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(

@@ -168,15 +168,46 @@ def test_catalog_stream_acknowledges_and_resumes(spark, tmp_path):
         os.path.join(folder, "catalog_events.parquet")
     )
     out = str(tmp_path / "out")
-    first = catalog_sync.run_catalog_sync(spark, folder, out_dir=out)
+    service = catalog_sync.acknowledging_service()
+    first = catalog_sync.run_catalog_sync(spark, folder, service, out)
     rows = {(r.kind, r.entity_id): (r.change, r.acknowledged) for r in first.collect()}
     # The product's stored fields lack its attribute field; variation 22 has no list yet.
     assert rows == {("product", 20): ("update", True), ("variation", 22): ("create", True)}
-    again = catalog_sync.run_catalog_sync(spark, folder, out_dir=out)
+    again = catalog_sync.run_catalog_sync(spark, folder, service, out)
     assert again.count() == first.count()
     assert scan_store(spark, folder).catalog_events.count() == 4
 
 
+@pytest.mark.parametrize("files", [1, None])
+def test_lists_change_only_by_good_answers_to_their_events(spark, tmp_path, files):
+    from audiencekit.streaming import catalog_sync
+
+    folder, out = golden.build(spark, str(tmp_path / "store")), str(tmp_path / "out")
+    feed_dir = os.path.join(folder, "catalog_events.parquet")
+    # One product saved four times: timed out, left out of the answer, good, nothing left to send.
+    for event_id in (1, 2, 3, 4):
+        row = spark.createDataFrame([(event_id, t(event_id), "product_saved", 20)], schemas.CATALOG_EVENTS)
+        row.coalesce(1).write.mode("append").parquet(feed_dir)
+    good = '{"ACK":"Success","data":{"variation:22":"%s","product:20":"unused"}}'
+    # Made-up answers; the request of event 3 was answered twice.
+    answers = [
+        (1, 1, 1, None, "timeout"), (2, 2, 1, '{"ACK":"Success","data":[]}', None), (3, 3, 1, good % "early", None),
+        (4, 3, 2, good % "late", None), (5, 4, 1, good % "unused", None),
+    ]
+    spark.createDataFrame(answers, schemas.CHANGE_REPLIES).write.mode("overwrite").parquet(os.path.join(folder, "change_replies.parquet"))
+    rows = catalog_sync.run_catalog_sync(spark, folder, out_dir=out, max_files_per_trigger=files).collect()
+    tries = sorted((r.kind, r.change, r.acknowledged) for r in rows)
+    if files:
+        assert tries == [("product", "update", False), ("product", "update", True), *[("variation", "create", False)] * 2, ("variation", "create", True)]
+    else:
+        assert tries == [("product", "update", True), ("variation", "create", True)]
+    (registry,) = (tmp_path / "out").glob("catalog_sync_stream/*/registry")
+    stored = spark.read.parquet(str(registry))
+    lists = stored.where(stored.batch == max(r.batch for r in stored.collect())).collect()
+    assert [r.list_id for r in lists if (r.kind, r.entity_id) == ("variation", 22)] == ["late"]
+    assert [r.list_id for r in lists if (r.kind, r.entity_id) == ("product", 20)] == ["L20"] and len(lists) == len(golden.REGISTERED) + 1
+
+
 def test_stream_sync_over_several_batches_equals_batch_sync(spark, tmp_path):
     folder = golden.build(spark, str(tmp_path / "store"))
     feed_dir = os.path.join(folder, "status_events.parquet")
