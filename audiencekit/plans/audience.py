@@ -52,7 +52,7 @@ def brand_onboarding(
     docs = materialize(backfill_rows(ctx))
     _send(spark, box.export_subscriptions(docs, ctx.main_list_id, brand_id), service, os.path.join(folder, "subscriptions"))
 
-    named = lists.join(ctx.brand_registry.select("kind", "entity_id", "list_id"), ["kind", "entity_id"], "left")
+    named = lists.join(ctx.list_ids, ["kind", "entity_id"], "left")
     rows = named.select("kind", "entity_id", "list_name", "list_id")
     if ctx.main_list_id is not None:
         master = [(audit.MASTER, None, None, ctx.main_list_id)]
@@ -77,4 +77,4 @@ def audience_audit(spark: SparkSession, store_dir: str) -> DataFrame:
     expected = audit.expected_members(ctx.contactable, subscribe.bought_entities(ctx.bought_lines, ctx.categories))
     events = ctx.store.status_events
     actual = order_sync.list_membership(order_sync.order_sync_actions(events, events, ctx))
-    return audit.membership_differences(expected, actual, ctx.brand_registry, ctx.main_list_id)
+    return audit.membership_differences(expected, actual, ctx.list_ids, ctx.main_list_id)

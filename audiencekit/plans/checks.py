@@ -39,7 +39,7 @@ def store_check(spark: SparkSession, store_dir: str) -> DataFrame:
 
     saved = store.saved_lists.where(F.col("brand_id") == ctx.brand_id).select("list_id")
     known = ctx.registry.where(F.col("brand_id") == ctx.brand_id).select("list_id", *entity)
-    current = ctx.brand_registry.select(*entity, F.col("list_id").alias("current_id"))
+    current = ctx.list_ids.select(*entity, F.col("list_id").alias("current_id"))
     spare = known.join(current, entity).where("list_id <> current_id")
     found = {
         "lost_category": (without_list(categories, "category"), "id"),

@@ -90,6 +90,12 @@ class StoreContext:
         split where one entity (a gift card) has a large share of the other side's rows."""
         return materialize(reg.registry_for_brand(self.registry, self.brand_id))
 
+    @cached_property
+    def list_ids(self) -> DataFrame:
+        """(kind, entity_id, list_id) of the brand, as a table of its own for the same reason.
+        Stored field lists are not decoded for it."""
+        return materialize(reg.registry_for_brand(self.registry, self.brand_id).select("kind", "entity_id", "list_id"))
+
     @cached_property
     def main_list_id(self) -> str | None:
         return reg.master_list_id(self.store.master_lists, self.brand_id)
@@ -119,19 +125,19 @@ class StoreContext:
 
     # Subscriptions (backfill unless stated)
     def product_subs(self, mode: str = subscribe.BACKFILL) -> DataFrame:
-        return subscribe.product_subscriptions(self.bought_lines, self.attributes, self.brand_registry, mode)
+        return subscribe.product_subscriptions(self.bought_lines, self.attributes, self.list_ids, mode)
 
     def variation_subs(self, mode: str = subscribe.BACKFILL) -> DataFrame:
-        return subscribe.variation_subscriptions(self.bought_lines, self.brand_registry, mode)
+        return subscribe.variation_subscriptions(self.bought_lines, self.list_ids, mode)
 
     def category_subs(self, mode: str = subscribe.BACKFILL) -> DataFrame:
-        return subscribe.category_subscriptions(self.bought_lines, self.categories, self.brand_registry, mode)
+        return subscribe.category_subscriptions(self.bought_lines, self.categories, self.list_ids, mode)
 
     def entries(self, mode: str = subscribe.BACKFILL, wanted: DataFrame | None = None) -> DataFrame:
         """List entries of the unchained lines of all orders (or the `wanted` ones), for the
         kinds switched on."""
         lines = orders.line_details(self.store, wanted).filter(~F.col("chained"))
-        return subscribe.subscription_entries(lines, self.categories, self.brand_registry, mode, self.opts.kinds)
+        return subscribe.subscription_entries(lines, self.categories, self.list_ids, mode, self.opts.kinds)
 
     def documents(self, mode: str = subscribe.BACKFILL, wanted: DataFrame | None = None) -> DataFrame:
         chosen = self.contactable
@@ -177,5 +183,5 @@ class StoreContext:
     def unsubscriptions(self) -> DataFrame:
         revoked = self.switched_on(self.revoked_items.unionByName(self.revoked_categories))
         return revoke.unsubscriptions(
-            self.revoking_with_email, revoked, self.brand_registry, self.order_counts, self.main_list_id
+            self.revoking_with_email, revoked, self.list_ids, self.order_counts, self.main_list_id
         )

@@ -30,6 +30,10 @@ from audiencekit.sources import replies as rep
 from audiencekit.sources.shared_registry import SharedRegistry
 
 
+# Called with the progress of a delivery while it is under way.
+Report = Callable[[box.Progress], None]
+
+
 def _open(spark: SparkSession, store_dir: str, registry: SharedRegistry | None) -> StoreContext:
     ctx = StoreContext.open(spark, store_dir)
     return ctx.with_registry(registry.latest()) if registry else ctx
@@ -43,11 +47,11 @@ def _record(ctx: StoreContext, registry: SharedRegistry | None, folder: str, cha
         change(ctx.registry).write.mode("overwrite").parquet(os.path.join(folder, "registry"))
 
 
-def _replies(ctx: StoreContext, folder: str, service: box.Transport | None) -> DataFrame:
+def _replies(ctx: StoreContext, folder: str, service: box.Transport | None, report: Report | None = None) -> DataFrame:
     """Send what is in the outbox under `folder` and has no good reply yet; returns all replies."""
     if service is None:
         return ctx.store.service_replies
-    return box.deliver_outbox(ctx.spark.read.parquet(os.path.join(folder, "outbox")), service, os.path.join(folder, "replies"))
+    return box.deliver_outbox(ctx.spark.read.parquet(os.path.join(folder, "outbox")), service, os.path.join(folder, "replies"), report)
 
 
 def catalog_list_export(
@@ -94,17 +98,18 @@ def backfill_rows(ctx: StoreContext) -> DataFrame:
 
 def order_backfill_export(
     spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None,
-    registry: SharedRegistry | None = None,
+    registry: SharedRegistry | None = None, report: Report | None = None,
 ) -> DataFrame:
     """Subscribe every past buyer in pages: one `bulk_subscribe` message per non-empty page,
     created list ids recorded. Orders in a message of an earlier run get no other one; if it
-    had no good reply, it is sent again."""
+    had no good reply, it is sent again. `report` is told how many orders were sent and how many
+    subscriptions failed while pages are being sent."""
     ctx = _open(spark, store_dir, registry)
     folder = job_folder(spark, "order_backfill_export", store_dir, out_dir)
     rows = materialize(backfill_rows(ctx))
     outbox = os.path.join(folder, "outbox")
     box.append_messages(box.export_subscriptions(box.not_yet_sent(rows, outbox), ctx.main_list_id, ctx.brand_id), outbox)
-    acks = rep.ingest_acks(_replies(ctx, folder, service))
+    acks = rep.ingest_acks(_replies(ctx, folder, service, report))
     _record(ctx, registry, folder, lambda rows: reg.registry_upsert(rows, ctx.lists, acks, ctx.brand_id))
     return rows
 
@@ -125,7 +130,7 @@ def live_orders(ctx: StoreContext, order_ids: DataFrame) -> tuple[DataFrame, Dat
 def live_rows(ctx: StoreContext, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Live subscriptions of `orders` with these `lines`: order_id, email, email_key, list_ids, new_lists."""
     bought = ctx.switched_on(subscribe.bought_entities(lines, ctx.categories))
-    summary = subscribe.list_ids_and_new_lists(bought, ctx.brand_registry, ctx.shared_lists)
+    summary = subscribe.list_ids_and_new_lists(bought, ctx.list_ids, ctx.shared_lists)
     empty = F.array().cast("array<string>")
     return orders.join(summary, "order_id", "left").select(
         "order_id", "email", "email_key",
@@ -145,7 +150,7 @@ def live_order_export(
     orders, lines = live_orders(ctx, events.select("order_id"))
     rows = materialize(live_rows(ctx, orders, lines))
     bought = ctx.switched_on(subscribe.bought_entities(lines, ctx.categories))
-    missing = materialize(subscribe.missing_lists(bought, ctx.brand_registry, ctx.shared_lists, lines))
+    missing = materialize(subscribe.missing_lists(bought, ctx.list_ids, ctx.shared_lists, lines))
     docs = live_documents(ctx, orders, lines, bought, missing)
     box.write_outbox(box.export_subscriptions(docs, ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
     # Definitions a reply may assign ids to: the catalog's, plus those made up for bought
@@ -160,7 +165,7 @@ def live_order_export(
 def live_documents(ctx: StoreContext, orders: DataFrame, lines: DataFrame, bought: DataFrame, missing: DataFrame) -> DataFrame:
     """Live `bulk_subscribe` documents for `orders`: entries for listed entities and the
     definitions of the lists to create, paged by order id."""
-    entries = subscribe.subscription_entries(lines, ctx.categories, ctx.brand_registry, subscribe.LIVE, ctx.opts.kinds)
+    entries = subscribe.subscription_entries(lines, ctx.categories, ctx.list_ids, subscribe.LIVE, ctx.opts.kinds)
     docs = subscribe.subscription_documents(orders, entries.where("list_id is not null"))
     per_order = bought.join(missing, ["kind", "entity_id"]).groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct("kind", "entity_id", "list_name", "custom_fields"))).alias(
@@ -273,11 +278,11 @@ def deliver_outbox(spark: SparkSession, store_dir: str, out_dir: str | None = No
 
 def backfill_resend(
     spark: SparkSession, store_dir: str, out_dir: str | None = None, service: box.Transport | None = None,
-    registry: SharedRegistry | None = None,
+    registry: SharedRegistry | None = None, report: Report | None = None,
 ) -> DataFrame:
     """Send again the backfill pages that the service never accepted, and record the list ids
     that the replies assign. Returns their orders, with whether the page `failed` or was
-    `unsent`. Pages with any good reply are left alone."""
+    `unsent`. Pages with any good reply are left alone. `report` is told the progress."""
     ctx = _open(spark, store_dir, registry)
     folder = job_folder(spark, "backfill_resend", store_dir, out_dir)
     page = (F.col("brand_id") == ctx.brand_id) & (F.col("action") == rep.SUBSCRIBE_ACTION)
@@ -289,7 +294,8 @@ def backfill_resend(
     rows = materialize(rows.where("accepted is null").withColumn("state", state).drop("accepted", "tried"))
     box.write_outbox(box.export_subscriptions(rows.drop("state"), ctx.main_list_id, ctx.brand_id), os.path.join(folder, "outbox"))
     messages = spark.read.parquet(os.path.join(folder, "outbox"))
-    answers = box.deliver_outbox(messages, service or box.RecordedService(ctx.store.service_replies), os.path.join(folder, "replies"))
+    service = service or box.RecordedService(ctx.store.service_replies)
+    answers = box.deliver_outbox(messages, service, os.path.join(folder, "replies"), report)
     acks = rep.ingest_acks(answers)
     _record(ctx, registry, folder, lambda rows: reg.registry_upsert(rows, ctx.lists, acks, ctx.brand_id))
     return rows.select("order_id", "batch_id", "email_key", "state")

@@ -43,6 +43,14 @@ def test_backfill_restart_writes_no_page_twice(spark, store_dir, tmp_path):
     assert sorted(int(r.key) for r in sent.collect()) == sorted(r.order_id for r in rows.collect())
 
 
+def test_backfill_reports_every_order_sent(spark, store_dir, tmp_path):
+    # A made-up service that accepts everything.
+    accept = lambda messages: messages[["message_id"]].assign(body='{"bulk_subscribe_failed_count":0}', error=None)
+    seen = []
+    rows = exports.order_backfill_export(spark, store_dir, str(tmp_path), accept, report=seen.append)
+    assert seen[-1] == box.Progress(rows.count(), rows.count()) and seen == sorted(seen, key=lambda p: p.sent)
+
+
 def test_page_that_gains_orders_sends_only_those(spark, store_dir, tmp_path):
     rows = exports.order_backfill_export(spark, store_dir, str(tmp_path / "all"))
     outbox, first = str(tmp_path / "outbox"), rows.where("order_id % 3 > 0")

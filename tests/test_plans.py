@@ -49,8 +49,10 @@ def test_metadata_scans_push_key_filters(spark):
 
 def test_registry_is_joined_as_a_plain_table(spark):
     # An aggregate on the join key would keep its partitions, and a hot product could not be split.
-    text = plan_text(StoreContext.open(spark, data_dir("sf0.001")).brand_registry)
-    assert "Exchange" not in text and "Aggregate" not in text
+    ctx = StoreContext.open(spark, data_dir("sf0.001"))
+    for lists in (ctx.brand_registry, ctx.list_ids):
+        text = plan_text(lists)
+        assert "Exchange" not in text and "Aggregate" not in text
 
 
 def test_line_details_skip_bookkeeping_rows(spark):
