@@ -53,10 +53,13 @@ def visible_catalog(posts: DataFrame, product_ids: DataFrame | None = None) -> D
     return out
 
 
-def product_attribute_keys(store: Store) -> DataFrame:
+def product_attribute_keys(store: Store, product_ids: DataFrame | None = None) -> DataFrame:
     """(product_id, value, names): each product's first `_product_attributes` value (lowest
-    meta_id) and its top-level keys, a literal leading `pa_` removed; null if it does not parse."""
+    meta_id) and its top-level keys, a literal leading `pa_` removed; null if it does not parse.
+    With `product_ids` (a one-column frame), of those products only."""
     products = store.posts.filter(F.col("post_type") == "product").select(F.col("id").alias("post_id"))
+    if product_ids is not None:
+        products = products.join(product_ids.toDF("post_id"), "post_id", "left_semi")
     first = (
         store.postmeta.filter(F.col("meta_key") == PRODUCT_ATTRIBUTES_KEY)
         .join(products, "post_id", "left_semi")
@@ -143,7 +146,7 @@ def product_lists(store: Store, login_links: bool = False, product_ids: DataFram
     products = visible_catalog(store.posts, product_ids).filter(F.col("kind") == "product")
     out = (
         products.join(product_type_labels(store), "product_id", "left")
-        .join(product_attribute_keys(store), "product_id", "left")
+        .join(product_attribute_keys(store, product_ids), "product_id", "left")
     )
     names = F.coalesce(F.col("names"), F.array().cast("array<string>"))
     return out.select(
@@ -293,13 +296,17 @@ def list_catalog(
     variations: bool = True,
     categories: bool = True,
     login_links: bool = False,
+    product_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """The list definitions of every kind that is switched on, one row per (kind, entity_id)."""
+    """The list definitions of every kind that is switched on, one row per (kind, entity_id).
+
+    With `product_ids` (a one-column frame), only these products and their variations are
+    defined, besides the categories."""
     parts = []
     if variations:
-        parts.append(variation_lists(store, login_links))
+        parts.append(variation_lists(store, login_links, product_ids))
     if products:
-        parts.append(product_lists(store, login_links))
+        parts.append(product_lists(store, login_links, product_ids))
     if categories:
         parts.append(category_lists(store, login_links))
     if not parts:

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiencekit.operators import changes
 from audiencekit.plans.context import StoreContext
+from audiencekit.session import materialize
 
 
 def product_list_changes(spark: SparkSession, store_dir: str) -> DataFrame:
     """List creates and updates caused by product saves."""
     ctx = StoreContext.open(spark, store_dir)
-    return changes.product_list_changes(ctx.store.catalog_events, ctx.store, ctx.brand_registry, ctx.lists)
+    events = ctx.store.catalog_events
+    lists = ctx.lists_of(materialize(changes.saved_products(events)))
+    return changes.product_list_changes(events, ctx.store, ctx.brand_registry, lists)
 
 
 def category_list_changes(spark: SparkSession, store_dir: str) -> DataFrame:

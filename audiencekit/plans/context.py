@@ -70,6 +70,11 @@ class StoreContext:
         o = self.opts
         return catalog.list_catalog(self.store, o.products, o.variations, o.categories, o.login_links)
 
+    def lists_of(self, product_ids: DataFrame) -> DataFrame:
+        """The definitions of some products, their variations and all categories, computed once."""
+        o = self.opts
+        return materialize(catalog.list_catalog(self.store, o.products, o.variations, o.categories, o.login_links, product_ids))
+
     @cached_property
     def shared_lists(self) -> DataFrame:
         """The catalog's list definitions computed once, for jobs that read them several times."""

@@ -180,10 +180,15 @@ def live_documents(ctx: StoreContext, orders: DataFrame, lines: DataFrame, bough
     )
 
 
-def catalog_changes(ctx: StoreContext, events: DataFrame) -> DataFrame:
-    """Product and category list changes for `events`, with the category rows' fields."""
-    products = chg.product_list_changes(events, ctx.store, ctx.brand_registry, ctx.shared_lists)
-    categories = chg.category_list_changes(events, ctx.store, ctx.brand_registry, ctx.shared_lists)
+def catalog_changes(ctx: StoreContext, events: DataFrame, lists: DataFrame | None = None) -> DataFrame:
+    """Product and category list changes for `events`, with the category rows' fields.
+
+    A caller that has the catalog's definitions passes them as `lists`; otherwise only what
+    the events touch is defined."""
+    if lists is None:
+        lists = ctx.lists_of(materialize(chg.saved_products(events)))
+    products = chg.product_list_changes(events, ctx.store, ctx.brand_registry, lists)
+    categories = chg.category_list_changes(events, ctx.store, ctx.brand_registry, lists)
     return products.unionByName(categories).select(*chg.CHANGE_COLUMNS)
 
 
