@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audiencekit.operators import changes
+from audiencekit.operators import catalog, changes
 from audiencekit.plans.context import StoreContext
 from audiencekit.session import materialize
 
@@ -13,7 +13,7 @@ def product_list_changes(spark: SparkSession, store_dir: str) -> DataFrame:
     """List creates and updates caused by product saves."""
     ctx = StoreContext.open(spark, store_dir)
     events = ctx.store.catalog_events
-    lists = ctx.lists_of(materialize(changes.saved_products(events)))
+    lists = catalog.list_catalog(ctx.store, categories=False, product_ids=materialize(changes.saved_products(events)))
     return changes.product_list_changes(events, ctx.store, ctx.brand_registry, lists)
 
 
