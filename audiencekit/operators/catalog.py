@@ -272,7 +272,10 @@ def category_descendants(store: Store, roots: DataFrame | None = None) -> DataFr
     each member reaches the others; the visited path stops the walk."""
     edges, bound = _walkable_edges(store)
     spark = edges.sparkSession
-    starts = edges.select("id") if roots is None else roots.select(F.col(roots.columns[0]).alias("id"))
+    starts = edges.select("id")
+    if roots is not None:
+        # Joined from the edges' side, the starts are in their session also when a stream gives the roots.
+        starts = starts.join(roots.select(F.col(roots.columns[0]).alias("id")), "id", "left_semi")
     walk = spark.sql(
         f"""
         WITH RECURSIVE walk(root_id, category_id, depth, seen) MAX RECURSION LEVEL {bound} AS (
