@@ -90,6 +90,18 @@ def test_subscriber_export_has_each_member_once(spark, store_dir, tmp_path):
     assert members.count() == members.select("list_id", "email_key").distinct().count()
 
 
+def test_exported_lists_share_folders_and_are_read_alone(spark, store_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "LIST_GROUPS", 3)
+    members = exports.subscriber_export(spark, store_dir, str(tmp_path))
+    folder = os.path.join(job_folder(spark, "subscriber_export", store_dir, str(tmp_path)), "members")
+    ids = sorted(r[0] for r in members.select("list_id").distinct().collect())
+    assert len([name for name in os.listdir(folder) if "=" in name]) <= 3 < len(ids)
+    for list_id in ids[:2]:
+        alone = exports.exported_members(spark, folder, list_id)
+        assert spark_rows(alone, members.columns) == spark_rows(members.where(F.col("list_id") == list_id), members.columns)
+        assert alone.count() > 0
+
+
 def test_backfill_rows_are_complete_documents_with_pages(spark, store_dir, tmp_path):
     rows = exports.order_backfill_export(spark, store_dir, str(tmp_path))
     docs = subscriptions.complete_documents(spark, store_dir)
