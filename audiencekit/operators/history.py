@@ -72,15 +72,21 @@ def membership_history(orders: DataFrame, events: DataFrame, categories: DataFra
     address holds at that moment, of these products' categories, and off the master list if
     no other order is paid. `categories` holds (product_id, category_id)."""
     moments = events.join(orders.select("order_id", "email_key"), "order_id").select("order_id", "email_key", "ts", "event_id", "new_status")
+    before = F.lag("new_status").over(Window.partitionBy("order_id").orderBy("ts", "event_id"))
+    moments = moments.withColumn("paid_before", F.coalesce(before.isin(*VALID_STATUSES), F.lit(False)))
     master = F.array(F.struct(F.lit(MASTER).alias("kind"), F.lit(None).cast("bigint").alias("entity_id")))
     bought = orders.select("order_id", F.explode(F.concat("bought", master)).alias("item"))
     joins = moments.where(F.col("new_status").isin(*VALID_STATUSES)).join(bought, "order_id")
+    # While an order stays paid, no refund takes its items away; only their categories can be left and joined again.
+    joins = joins.where((F.col("item.kind") == "category") | ~F.col("paid_before"))
 
-    refunds = moments.where(F.col("new_status").isin(*REVOKING_STATUSES)).drop("new_status").withColumn("moment", _moment())
+    refunds = moments.where(F.col("new_status").isin(*REVOKING_STATUSES)).drop("new_status", "paid_before").withColumn("moment", _moment())
     paid = paid_periods(orders, events)
     contents = orders.select("order_id", F.explode("contents").alias("item")).select("order_id", "item.*")
-    held = merged_intervals(paid.join(contents, "order_id"), ITEM, "order_id")
-    revoked = _uncovered(refunds.join(contents, "order_id"), held, ITEM)
+    refunded = materialize(refunds.join(contents, "order_id"))
+    # Periods of items that nobody gives back need no merging. Written out, so that those of one address can be spread.
+    given = materialize(paid.join(contents, "order_id").join(refunded.select(*ITEM).distinct(), ITEM, "left_semi"))
+    revoked = _uncovered(refunded, merged_intervals(given, ITEM, "order_id"), ITEM)
     below = revoked.where("kind = 'product'").join(categories, revoked.entity_id == categories.product_id)
     below = below.select("email_key", "ts", "event_id", F.lit("category").alias("kind"), F.col("category_id").alias("entity_id"))
     left = refunds.join(revoked.select("event_id").distinct(), "event_id", "left_semi")
@@ -90,7 +96,8 @@ def membership_history(orders: DataFrame, events: DataFrame, categories: DataFra
 
     columns = [*ITEM, "ts", "event_id", "joins"]
     moves = joins.select("email_key", "ts", "event_id", "item.*").withColumn("joins", F.lit(True)).select(*columns)
-    moves = moves.union(leaves.withColumn("joins", F.lit(False)).select(*columns)).distinct()
+    # An item that an event names twice gives equal moves, of which only the first is a turn.
+    moves = moves.union(leaves.withColumn("joins", F.lit(False)).select(*columns))
     # First month by month: a buyer with very many orders leaves few turns for one task.
     turns = _turns(_turns(moves, *ITEM, F.trunc("ts", "month")), *ITEM)
     order = Window.partitionBy(*ITEM).orderBy("ts", "event_id")

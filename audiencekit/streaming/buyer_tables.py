@@ -30,14 +30,12 @@ def buyer_orders(ctx: StoreContext, buckets: int = BUCKETS) -> DataFrame:
     unbundled lines, and their categories."""
     lines = materialize(ctx.lines.select("order_id", "product_id", "variation_id", "chained"))
     emails = ctx.emails.select("order_id", "email_key")
-    items = ord_ops.order_contents(lines, emails).withColumn("side", F.lit("contents"))
-    items = items.unionByName(bought_entities(lines.where("not chained"), ctx.categories).withColumn("side", F.lit("bought")))
-    item = F.struct("kind", "entity_id")
+    sides = {"contents": ord_ops.order_contents(lines, emails), "bought": bought_entities(lines.where("not chained"), ctx.categories)}
     # An order's lines bound these lists.
-    lists = items.groupBy("order_id").agg(*(F.collect_list(F.when(F.col("side") == side, item)).alias(side) for side in ("contents", "bought")))
+    contents, bought = (items.groupBy("order_id").agg(F.collect_list(F.struct("kind", "entity_id")).alias(side)) for side, items in sides.items())
     starts = ctx.store.order_starts.select("order_id", F.col("status").alias("start_status"), "since")
     none = F.array().cast("array<struct<kind:string,entity_id:bigint>>")
-    return emails.join(starts, "order_id", "left").join(lists, "order_id", "left").select(
+    return emails.join(starts, "order_id", "left").join(contents, "order_id", "left").join(bought, "order_id", "left").select(
         "order_id", "email_key", F.pmod(F.xxhash64("email_key"), F.lit(buckets)).cast("int").alias("bucket"), "start_status", "since",
         F.coalesce("contents", none).alias("contents"), F.coalesce("bought", none).alias("bought"),
     )

@@ -8,6 +8,8 @@ import os
 import pytest
 
 from audiencekit import schemas
+from audiencekit.functions.intervals import merged_intervals
+from audiencekit.operators import history
 from audiencekit.plans.context import StoreContext
 from audiencekit.streaming import buyer_tables
 from tests.conftest import data_dir
@@ -90,3 +92,26 @@ def test_tables_equal_a_replay_after_late_events_and_a_restart(spark, store_dir,
         assert {tuple(r) for r in found} == stays and len(found) == len(stays) > 500
         found = buyer_tables.product_access(spark, store_dir, str(tmp_path)).collect()
         assert {tuple(r)[:4] for r in found} == access and len(found) == len(access) > 200
+
+
+def test_history_merges_only_the_periods_of_returned_items(spark, monkeypatch):
+    merged = []
+
+    def spy(intervals, keys, shard_by):
+        merged.append((keys, intervals.count()))
+        return merged_intervals(intervals, keys, shard_by)
+
+    monkeypatch.setattr(history, "merged_intervals", spy)
+    items = "array<struct<kind:string,entity_id:bigint>>"
+    orders = spark.createDataFrame(
+        [(i, f"b{i % 10}@example.com", None, None, [("product", i)], [("product", i)]) for i in range(50)],
+        f"order_id long, email_key string, start_status string, since timestamp, contents {items}, bought {items}",
+    )
+    day = dt.datetime(2024, 1, 1)
+    events = [(i, day, i, "processing") for i in range(50)] + [(100 + i, day + dt.timedelta(1), i, "completed") for i in range(50)]
+    events.append((200, day + dt.timedelta(2), 3, "refunded"))
+    feed = spark.createDataFrame(events, "event_id long, ts timestamp, order_id long, new_status string")
+    stays = history.membership_history(orders, feed, spark.createDataFrame([], "product_id long, category_id long")).collect()
+    assert {(r.entity_id, r.joined_event, r.left_event) for r in stays if r.kind == "product"} == {(i, i, 200 if i == 3 else None) for i in range(50)}
+    assert len(stays) == 60
+    assert [count for keys, count in merged if keys == history.ITEM] == [2]
