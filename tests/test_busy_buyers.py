@@ -7,6 +7,9 @@ import random
 from pyspark.sql import functions as F
 
 from audiencekit.operators import related, revoke
+from audiencekit.plans.context import StoreContext
+from audiencekit.streaming import order_sync
+from tests.conftest import data_dir
 
 
 def test_pairs_of_a_busy_address_are_spread_over_tasks(spark):
@@ -41,3 +44,27 @@ def test_related_lists_equal_a_comparison_of_all_pairs(spark):
 def test_a_buyer_of_everything_adds_few_candidates_for_each_list(spark):
     lists = spark.range(500).select(F.col("id").alias("entity_id"), (F.col("id") % 7 + 1).alias("size"), F.array(F.lit("desk@example.com")).alias("busy"))
     assert related._nearest_by_busiest(lists, 10).count() <= 500 * 11
+
+
+def test_actions_on_a_popular_list_are_spread_over_tasks(spark):
+    actions = spark.range(2000).select(F.col("id").alias("order_id"), F.lit("product").alias("kind"), F.lit(7).cast("long").alias("entity_id"))
+    ids = spark.createDataFrame([("product", 7, "L7"), ("product", 8, "L8")], "kind string, entity_id long, list_id string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        listed = order_sync._with_list_ids(actions, ids, "LM")
+        shares = [r["count"] for r in listed.where("list_id = 'L7'").groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 2000 and max(shares) < 1000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_members_are_found_without_the_list_ids_of_all_actions(spark):
+    ctx = StoreContext.open(spark, data_dir("sf0.001"))
+    log = ctx.store.status_events
+    members = order_sync.list_membership(order_sync.order_sync_actions(log, log, ctx))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (members, members.select("kind", "entity_id", "email_key"))]
+    assert ["list_id" in plan for plan in plans] == [True, False]
